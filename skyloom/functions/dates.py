@@ -19,7 +19,7 @@ def parse_lenient_date(col: Column) -> Column:
     ``2024-5-7`` is accepted; ``2024-02-30``, ``2024-13-05`` and ``latest``
     are not.
     """
-    return F.when(col.rlike(LENIENT_DATE_PATTERN), F.try_to_date(col, F.lit("yyyy-M-d")))
+    return F.when(col.rlike(LENIENT_DATE_PATTERN), F.try_to_date(col, "yyyy-M-d"))
 
 
 def normalised_date(col: Column) -> Column:
