@@ -112,11 +112,12 @@ def _walker(root: str, with_body: bool):
     return walk
 
 
-def read_raw_files(spark: SparkSession, root: str, with_body: bool = True) -> DataFrame:
+def read_raw_files(spark: SparkSession, root: str, with_body: bool = True, folders=None) -> DataFrame:
     """List (and read) every file below ``root``: ``path, body, modified_at, size``.
 
     Hidden names and empty files are listed like any other key.  A missing
-    root lists nothing.
+    root lists nothing.  ``folders`` restricts the walk to those
+    ``historical/dt=`` folder names.
     """
     from pyarrow import fs as pafs
 
@@ -127,8 +128,11 @@ def read_raw_files(spark: SparkSession, root: str, with_body: bool = True) -> Da
         rel = info.path[len(base) + 1:]
         if info.type == pafs.FileType.Directory and rel == "historical":
             for sub in filesystem.get_file_info(pafs.FileSelector(info.path)):
-                entries.append((sub.path[len(base) + 1:], sub.type == pafs.FileType.Directory))
-        elif info.type in (pafs.FileType.Directory, pafs.FileType.File):
+                name = sub.path[len(base) + 1:]
+                if folders is not None and not any(name == f"historical/dt={f}" for f in folders):
+                    continue
+                entries.append((name, sub.type == pafs.FileType.Directory))
+        elif folders is None and info.type in (pafs.FileType.Directory, pafs.FileType.File):
             entries.append((rel, info.type == pafs.FileType.Directory))
     listing = spark.createDataFrame(entries, "entry STRING, is_dir BOOLEAN")
     parts = max(1, min(len(entries), spark.sparkContext.defaultParallelism * 4))
