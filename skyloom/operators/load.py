@@ -7,7 +7,6 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.keys import strip_space
 from ..schemas import CORRUPT_COLUMN, DATA_COLUMNS, OBSERVATION_COLUMNS, RAW_DOCUMENT_SCHEMA, SLOT_COLUMNS
 
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
@@ -21,9 +20,24 @@ def parse_document(body: Column) -> Column:
     return F.from_json(body, RAW_DOCUMENT_SCHEMA, _PARSE_OPTIONS)
 
 
+# The white space JSON allows around a value.
+JSON_SPACE = " \t\n\r"
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots when the scan yields fewer splits than slots.
+
+    Parsing documents costs far more CPU than reading them, and a small raw
+    table can arrive as a single row group.  Large inputs already have many
+    splits and are left as they are, with no extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def is_complete_object(body: Column, doc: Column) -> Column:
     """True when ``body``, trimmed of white space, is one complete JSON object."""
-    trimmed = strip_space(body)
+    trimmed = F.btrim(body, F.lit(JSON_SPACE))
     return F.coalesce(
         doc.isNotNull() & doc[CORRUPT_COLUMN].isNull()
         & trimmed.startswith("{") & trimmed.endswith("}"),

@@ -45,46 +45,60 @@ def recent_days(obs: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
     return out.select(*OBSERVATION_COLUMNS, F.col("day_num").cast("int"))
 
 
+def _rank_pairs(pairs: DataFrame, days: int) -> DataFrame:
+    """Keep rows of a ``(city_name, source_date)``-keyed table within each city's newest dates."""
+    w = Window.partitionBy("city_name").orderBy(F.col("source_date").desc())
+    return (pairs.withColumn("day_num", F.dense_rank().over(w))
+            .filter(F.col("day_num") <= F.lit(max(int(days), 0))))
+
+
 def temperature_trends(obs: DataFrame, days: int = DEFAULT_DAYS, hours: tuple = DAYTIME_HOURS) -> DataFrame:
     """Daytime mean, minimum and maximum temperature per date and city name.
 
     Dates are ranked before the daytime filter, so a night-only date uses a
     rank and gives no row.  The hour comes from ``observation_time`` read as
-    a local date-time; rows with an unreadable time are dropped.
+    a local date-time; rows with an unreadable time are dropped.  Rows are
+    aggregated per (city name, date) first, in one scan, and the ranking
+    runs on those aggregates.
     """
     lo, hi = hours
-    obs_hour = F.hour(local_time(F.col("observation_time")))
-    rows = (_on_recent(obs.select("city_name", "source_date", "observation_time", "temperature_c"),
-                       recent_dates(obs, days))
-            .filter(obs_hour.between(lo, hi)))
-    out = rows.groupBy("source_date", "city_name").agg(
-        F.avg("temperature_c").alias("avg_daily_temp"),
-        F.min("temperature_c").alias("min_daily_temp"),
-        F.max("temperature_c").alias("max_daily_temp"),
-    )
+    day_time = F.coalesce(F.hour(local_time(F.col("observation_time"))).between(lo, hi), F.lit(False))
+    t = F.when(day_time, F.col("temperature_c"))
+    per_day = obs.groupBy("city_name", "source_date").agg(
+        F.sum(t).alias("_sum"), F.count(t).alias("_n"), F.min(t).alias("min_daily_temp"),
+        F.max(t).alias("max_daily_temp"), F.count_if(day_time).alias("_rows"))
+    out = _rank_pairs(per_day, days).filter(F.col("_rows") > 0).select(
+        "source_date", "city_name", F.try_divide(F.col("_sum"), F.col("_n")).alias("avg_daily_temp"),
+        "min_daily_temp", "max_daily_temp")
     return out.orderBy(F.desc_nulls_last("source_date"), F.asc_nulls_last("city_name"))
 
 
 def peak_hour_analysis(obs: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
-    """Mean temperature, mean humidity and row count per city name and hour."""
-    rows = _on_recent(obs.select("city_name", "source_date", "hour", "temperature_c", "humidity"),
-                      recent_dates(obs, days))
-    out = rows.groupBy("city_name", F.col("hour").cast("int").alias("hour")).agg(
-        F.avg("temperature_c").alias("avg_temp"),
-        F.avg("humidity").alias("avg_humidity"),
-        F.count(F.lit(1)).alias("readings_count"),
+    """Mean temperature, mean humidity and row count per city name and hour.
+
+    Rows are first summed per (city name, date, hour), so only those partial
+    sums meet the ranked dates.
+    """
+    slots = obs.groupBy("city_name", "source_date", F.col("hour").cast("int").alias("hour")).agg(
+        F.sum("temperature_c").alias("_st"), F.count("temperature_c").alias("_nt"),
+        F.sum("humidity").alias("_sh"), F.count("humidity").alias("_nh"), F.count(F.lit(1)).alias("_rows"))
+    rows = _on_recent(slots, recent_dates(slots, days))
+    out = rows.groupBy("city_name", "hour").agg(
+        F.try_divide(F.sum("_st"), F.sum("_nt")).alias("avg_temp"),
+        F.try_divide(F.sum("_sh").cast("double"), F.sum("_nh")).alias("avg_humidity"),
+        F.sum("_rows").alias("readings_count"),
     )
     return out.orderBy(F.asc_nulls_last("city_name"), F.asc_nulls_last("hour"))
 
 
 def precipitation_vs_visibility(obs: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
     """Total precipitation and mean visibility per date and city name."""
-    rows = _on_recent(obs.select("city_name", "source_date", "precipitation_mm", "visibility_km"),
-                      recent_dates(obs, days))
-    out = rows.groupBy("source_date", "city_name").agg(
+    per_day = obs.groupBy("city_name", "source_date").agg(
         F.sum("precipitation_mm").alias("total_daily_precipitation"),
         F.avg("visibility_km").alias("avg_daily_visibility"),
     )
+    out = _rank_pairs(per_day, days).select("source_date", "city_name", "total_daily_precipitation",
+                                            "avg_daily_visibility")
     return out.orderBy(F.asc_nulls_last("city_name"), F.asc_nulls_last("source_date"))
 
 

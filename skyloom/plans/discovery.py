@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import discover as D
-from ..operators.load import flatten_observations
+from ..operators.load import flatten_observations, spread_for_parsing
 from ..schemas import SLOT_COLUMNS
+from ..session import materialise
 from ..sources.tables import read_observations, read_raw_objects
 from .sqltext import norm_date
 
@@ -37,7 +38,10 @@ WHERE NOT EXISTS (SELECT 1 FROM ({_PROCESSED_SQL}) p
 
 
 def _keys(spark: SparkSession, tables_dir: str, with_body: bool = False) -> DataFrame:
-    return D.parse_raw_keys(D.raw_manifest(read_raw_objects(spark, tables_dir), with_body))
+    raw = read_raw_objects(spark, tables_dir)
+    if with_body:
+        raw = spread_for_parsing(raw)
+    return D.parse_raw_keys(D.raw_manifest(raw, with_body))
 
 
 def _pending(spark: SparkSession, tables_dir: str, with_body: bool = False) -> DataFrame:
@@ -92,8 +96,12 @@ PENDING_FILES_SQL = f"SELECT path, source_date, city_id, hour FROM ({_PENDING_SQ
 
 
 def discover_backlog(spark: SparkSession, tables_dir: str, max_days: int = 7) -> DataFrame:
-    """Pending files of the newest ``max_days`` dates that have any."""
-    return D.discover_backlog(_pending(spark, tables_dir), max_days).select(*D.KEY_COLUMNS)
+    """Pending files of the newest ``max_days`` dates that have any.
+
+    The pending set is materialised once, since both the choice of dates
+    and the selection of files read it.
+    """
+    return D.discover_backlog(materialise(_pending(spark, tables_dir)), max_days).select(*D.KEY_COLUMNS)
 
 
 _BACKLOG_SQL = f"""
@@ -105,7 +113,7 @@ DISCOVER_BACKLOG_SQL = f"SELECT path, source_date, city_id, hour FROM ({_BACKLOG
 
 def backlog_summary(spark: SparkSession, tables_dir: str, max_days: int = 7) -> DataFrame:
     """Pending file counts per selected date with an overall total."""
-    return D.backlog_summary(D.discover_backlog(_pending(spark, tables_dir), max_days))
+    return D.backlog_summary(D.discover_backlog(materialise(_pending(spark, tables_dir)), max_days))
 
 
 BACKLOG_SUMMARY_SQL = f"""
@@ -143,10 +151,10 @@ WHERE CAST({norm_date('dt')} AS DATE) < DATE '2024-06-15' - INTERVAL 30 DAY
 
 def raw_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether and why the load would skip or reject every raw object."""
-    return D.raw_file_audit(read_raw_objects(spark, tables_dir))
+    return D.raw_file_audit(spread_for_parsing(read_raw_objects(spark, tables_dir)))
 
 
-_TRIMMED = r"regexp_replace(body, '^\s+|\s+$', '', 'g')"
+_TRIMMED = r"trim(body, ' ' || chr(9) || chr(10) || chr(13))"
 _COMPLETE = f"(json_valid({_TRIMMED}) AND starts_with({_TRIMMED}, '{{') AND ends_with({_TRIMMED}, '}}'))"
 RAW_FILE_AUDIT_SQL = f"""
 SELECT path, CASE

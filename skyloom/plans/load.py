@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import normalised_date
 from ..functions.keys import date_folder
 from ..operators import discover as D
-from ..operators.load import flatten_observations, stamp_observations
+from ..operators.load import flatten_observations, spread_for_parsing, stamp_observations
 from ..operators.reports import temperature_trends
 from ..schemas import DEFAULT_PARTITION_BY, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, RAW_OBJECT_DDL, SLOT_COLUMNS, struct_of
 from ..session import materialise
@@ -85,7 +85,8 @@ def pending_backlog(spark: SparkSession, raw_root: str, table_root: str, max_day
     processed = D.processed_slots(read_observation_table(spark, table_root))
     rejected = read_rejects(spark, table_root).select("path", "modified_at")
     pending = D.pending_files(keys, processed).join(rejected, ["path", "modified_at"], "left_anti")
-    return D.discover_backlog(pending, max_days)
+    # Computed once: both the choice of dates and the selection of files read it.
+    return D.discover_backlog(materialise(pending), max_days)
 
 
 def incremental_load(spark: SparkSession, raw_root: str, table_root: str, max_days: int = 7, clock=None,
@@ -104,7 +105,7 @@ def incremental_load(spark: SparkSession, raw_root: str, table_root: str, max_da
 
     folders = [r.dt for r in backlog.select(date_folder(F.col("path")).alias("dt")).distinct().collect()]
     bodies = read_raw_store(spark, raw_root, raw_format, folders).select("path", "modified_at", "body")
-    docs = backlog.join(bodies, ["path", "modified_at"])
+    docs = spread_for_parsing(backlog.join(bodies, ["path", "modified_at"]))
     rows = materialise(stamp_observations(flatten_observations(docs), clock))
     failed = materialise(D.corrupt_raw_files(docs))
     records, n_failed = rows.count(), failed.count()
@@ -163,7 +164,8 @@ def reload_changed_slots(spark: SparkSession, raw_root: str, table_root: str, cl
     latest = (table.filter(day.isNotNull() & F.col("hour").isNotNull())
               .groupBy(day.alias("source_date"), "city_id", "hour")
               .agg(F.max("processing_time").alias("_latest")))
-    keys = D.parse_raw_keys(D.raw_manifest(read_raw_store(spark, raw_root, raw_format), with_body=True))
+    raw = spread_for_parsing(read_raw_store(spark, raw_root, raw_format))
+    keys = D.parse_raw_keys(D.raw_manifest(raw, with_body=True))
     changed = keys.join(latest, SLOT_COLUMNS).filter(F.col("modified_at") > F.col("_latest"))
     new_rows = materialise(stamp_observations(flatten_observations(changed), clock))
     if new_rows.isEmpty():
@@ -201,7 +203,7 @@ def rewrite_deduplicated(spark: SparkSession, table_root: str, new_root: str,
     return read_observation_table(spark, new_root)
 
 
-def compact_by_date(spark: SparkSession, rows: DataFrame, new_root: str, files_per_date: int = 4) -> DataFrame:
+def compact_by_date(spark: SparkSession, rows: DataFrame, new_root: str, files_per_date: int = 2) -> DataFrame:
     """Rewrite rows under ``new_root`` partitioned by ``source_date`` only; read them back.
 
     Each date gets at most ``files_per_date`` files (rows are hashed by slot
