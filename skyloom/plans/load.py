@@ -28,7 +28,7 @@ from ..operators.load import flatten_observations, spread_for_parsing, stamp_obs
 from ..operators.reports import temperature_trends
 from ..schemas import DEFAULT_PARTITION_BY, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, RAW_OBJECT_DDL, SLOT_COLUMNS, struct_of
 from ..session import materialise
-from ..sources.observation_table import _is_missing_path, read_observation_table, write_partitioned
+from ..sources.observation_table import _is_missing_path, read_observation_table, replace_partitions, write_partitioned
 from ..sources.raw_store import read_raw_files, utc_now
 
 REJECTS_DDL = ("path STRING, modified_at TIMESTAMP, source_date STRING, city_id STRING, hour INT, "
@@ -179,8 +179,7 @@ def reload_changed_slots(spark: SparkSession, raw_root: str, table_root: str, cl
     in_affected = existing.join(affected, [existing[p].eqNullSafe(affected[p]) for p in parts], "left_semi")
     keep = in_affected.join(slots.withColumnRenamed("source_date", "_d"), ["_d", "city_id", "hour"], "left_anti")
     rebuilt = materialise(keep.select(*OBSERVATION_COLUMNS).unionByName(new_rows))
-    (rebuilt.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("compression", "snappy").partitionBy(*parts).parquet(table_root))
+    replace_partitions(rebuilt, table_root, parts)
     return new_rows
 
 
@@ -190,17 +189,27 @@ def dedup_observations(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*SLOT_COLUMNS).agg(first.alias("_r")).select("_r.*")
 
 
-def rewrite_deduplicated(spark: SparkSession, table_root: str, new_root: str,
-                         partition_by=DEFAULT_PARTITION_BY) -> DataFrame:
-    """Write the deduplicated table as a complete new version under ``new_root``.
+def deduplicate_in_place(spark: SparkSession, table_root: str, partition_by=DEFAULT_PARTITION_BY) -> DataFrame:
+    """Compact the table to one row per slot, keeping the first load, in place.
 
-    The old files stay untouched until readers are pointed at the new root
-    (for a catalogued table, by one location change), so no reader sees a
-    half-written table.  Returns the new version's rows.
+    Only partitions holding a slot with several rows are rewritten (dynamic
+    partition overwrite); Spark stages each rewritten partition completely
+    and swaps it in at commit, and every other file stays as it is.
+    Returns the table afterwards.
     """
-    kept = dedup_observations(read_observation_table(spark, table_root))
-    write_partitioned(kept, new_root, partition_by, mode="errorifexists")
-    return read_observation_table(spark, new_root)
+    table = read_observation_table(spark, table_root)
+    counts = table.groupBy(*SLOT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    dup_slots = counts.filter(F.col("_n") > 1).select(*SLOT_COLUMNS)
+    parts = list(partition_by)
+    slot_match = [table[c].eqNullSafe(dup_slots[c]) for c in SLOT_COLUMNS]
+    dup_rows = table.join(dup_slots, slot_match, "left_semi")
+    affected = dup_rows.select(*parts).distinct()
+    in_affected = table.join(affected, [table[p].eqNullSafe(affected[p]) for p in parts], "left_semi")
+    keep = in_affected.join(dup_slots, [in_affected[c].eqNullSafe(dup_slots[c]) for c in SLOT_COLUMNS], "left_anti")
+    rebuilt = materialise(keep.unionByName(dedup_observations(dup_rows)))
+    if not rebuilt.isEmpty():
+        replace_partitions(rebuilt, table_root, parts)
+    return read_observation_table(spark, table_root)
 
 
 def compact_by_date(spark: SparkSession, rows: DataFrame, new_root: str, files_per_date: int = 2) -> DataFrame:

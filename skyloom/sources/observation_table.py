@@ -20,6 +20,29 @@ from .tables import conform_observations
 MAX_RECORDS_PER_FILE = 2_000_000
 
 
+def writer_tasks(spark: SparkSession) -> int:
+    """Writer tasks for a partitioned write: at least eight per task slot.
+
+    Each writer task opens and commits its partition files one after the
+    other, so fine-grained layouts need many tasks to keep every slot busy.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, 8 * spark.sparkContext.defaultParallelism)
+
+
+def replace_partitions(rows: DataFrame, root: str, partition_by=DEFAULT_PARTITION_BY) -> None:
+    """Replace exactly the partitions present in ``rows`` (dynamic overwrite); others stay as they are.
+
+    ``rows`` must hold the complete new content of every partition it
+    touches and must not be computed from those files any more
+    (materialise it first).
+    """
+    cols = list(partition_by)
+    (conform_observations(rows).repartition(writer_tasks(rows.sparkSession), *cols)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
+     .partitionBy(*cols).parquet(root))
+
+
 def write_partitioned(rows: DataFrame, root: str, partition_by=DEFAULT_PARTITION_BY, mode: str = "append",
                       files_per_partition: int = 1) -> None:
     """Write observation rows as Snappy Parquet under ``root``, one folder level per column.
@@ -30,12 +53,13 @@ def write_partitioned(rows: DataFrame, root: str, partition_by=DEFAULT_PARTITION
     """
     cols = list(partition_by)
     rows = conform_observations(rows)
+    tasks = writer_tasks(rows.sparkSession)
     if files_per_partition > 1:
         bucket = F.pmod(F.xxhash64(*[c for c in ("source_date", "city_id", "hour") if c not in cols] or cols),
                         F.lit(int(files_per_partition)))
-        clustered = rows.repartition(*[F.col(c) for c in cols], bucket) if cols else rows
+        clustered = rows.repartition(tasks, *[F.col(c) for c in cols], bucket) if cols else rows
     else:
-        clustered = rows.repartition(*cols) if cols else rows
+        clustered = rows.repartition(tasks, *cols) if cols else rows
     writer = (clustered.write.mode(mode).option("compression", "snappy")
               .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE))
     if cols:
