@@ -118,3 +118,15 @@ def processed_archive_candidates(obs: DataFrame, as_of: str = "2024-06-15", days
     cutoff = F.date_sub(F.lit(as_of).cast("date"), days)
     return (obs.filter(day.isNotNull() & (day.cast("date") < cutoff))
             .groupBy("source_date").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def load_run_history(obs: DataFrame) -> DataFrame:
+    """One row per load run (its ``processing_time``): rows, slots and dates it added."""
+    day = normalised_date(F.col("source_date"))
+    return obs.groupBy("processing_time").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.struct(*SLOT_COLUMNS)).alias("slots"),
+        F.count_distinct("source_date").alias("dates"),
+        F.min(day).alias("first_date"),
+        F.max(day).alias("last_date"),
+    )

@@ -220,3 +220,22 @@ def compact_by_date(spark: SparkSession, rows: DataFrame, new_root: str, files_p
     """
     write_partitioned(rows, new_root, ("source_date",), mode="errorifexists", files_per_partition=files_per_date)
     return read_observation_table(spark, new_root)
+
+
+def quarantine_corrupt_raw(spark: SparkSession, raw_root: str, table_root: str, raw_format: str = "table",
+                           clock=None) -> DataFrame:
+    """Record keyed raw files that cannot be parsed in the table's rejects table.
+
+    Files already recorded with the same ``modified_at`` are not added
+    again; later load runs skip every recorded version, and a rewritten file
+    (new ``modified_at``) is pending again.  Returns the quarantined files.
+    """
+    clock = clock or utc_now()
+    raw = spread_for_parsing(read_raw_store(spark, raw_root, raw_format))
+    bad = D.corrupt_raw_files(D.parse_raw_keys(D.raw_manifest(raw, with_body=True)))
+    known = read_rejects(spark, table_root).select("path", "modified_at")
+    new = materialise(bad.join(known, ["path", "modified_at"], "left_anti"))
+    if not new.isEmpty():
+        (new.select("path", "modified_at", *SLOT_COLUMNS, "reason", F.lit(clock).cast("timestamp").alias("rejected_at"))
+         .write.mode("append").parquet(rejects_path(table_root)))
+    return read_rejects(spark, table_root).select("path", *SLOT_COLUMNS, "modified_at", "reason")

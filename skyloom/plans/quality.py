@@ -285,3 +285,16 @@ def approx_top_city_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_load_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and tail load latency per country."""
     return approx.approx_load_latency_quantiles(read_observations(spark, tables_dir))
+
+
+def load_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, slots and dates added by each load run of the table."""
+    return quality.load_run_history(read_observations(spark, tables_dir))
+
+
+LOAD_RUN_HISTORY_SQL = f"""
+SELECT processing_time, COUNT(*) AS rows, COUNT(DISTINCT ROW(source_date, city_id, hour)) AS slots,
+       COUNT(DISTINCT source_date) AS dates, min({norm_date('source_date')}) AS first_date,
+       max({norm_date('source_date')}) AS last_date
+FROM observations GROUP BY processing_time
+"""

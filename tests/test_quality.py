@@ -12,7 +12,7 @@ NAMES = ["duplicate_slot_report", "hour_mismatch_report", "date_mismatch_report"
          "observation_validation", "slot_coverage_gaps", "stale_cities", "observation_freshness",
          "processed_archive_candidates", "location_dimension", "location_history", "city_name_conflicts",
          "hour_over_hour_change", "rolling_24h_precipitation", "dry_wet_spells", "gap_fill_interpolation",
-         "temperature_anomalies"]
+         "temperature_anomalies", "load_run_history"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
