@@ -82,7 +82,13 @@ def pending_backlog(spark: SparkSession, raw_root: str, table_root: str, max_day
                     raw_format: str = "table") -> DataFrame:
     """Pending, not rejected raw files of the newest ``max_days`` dates with any."""
     keys = D.parse_raw_keys(D.raw_manifest(_raw_listing(spark, raw_root, raw_format)))
-    processed = D.processed_slots(read_observation_table(spark, table_root))
+    table = read_observation_table(spark, table_root)
+    earliest = keys.agg(F.min("source_date")).first()[0]
+    if earliest is not None:
+        # A superset of the slots that can match a raw key: unpadded stored dates
+        # compare higher as text, so none is lost, and older partitions are pruned.
+        table = table.filter(F.col("source_date") >= F.lit(earliest))
+    processed = D.processed_slots(table)
     rejected = read_rejects(spark, table_root).select("path", "modified_at")
     pending = D.pending_files(keys, processed).join(rejected, ["path", "modified_at"], "left_anti")
     # Computed once: both the choice of dates and the selection of files read it.
