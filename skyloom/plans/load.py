@@ -55,7 +55,11 @@ def read_raw_store(spark: SparkSession, raw_root: str, raw_format: str = "table"
     if raw_format == "table":
         raw = spark.read.schema(struct_of(RAW_OBJECT_DDL)).parquet(raw_root)
         if folders is not None:
-            raw = raw.filter(F.col("path").startswith("historical/dt=") & date_folder(F.col("path")).isin(list(folders)))
+            # Prefix tests reach the Parquet scan as pushed filters; a regex would not.
+            match = F.lit(False)
+            for folder in folders:
+                match = match | F.col("path").startswith(f"historical/dt={folder}/")
+            raw = raw.filter(match)
         return raw
     if raw_format == "files":
         raw = read_raw_files(spark, raw_root, with_body=True, folders=folders)
