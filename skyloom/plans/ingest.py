@@ -35,6 +35,18 @@ def location_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.location_table(read_table(spark, tables_dir, "city_lists"))
 
 
+# White space stripped around list entries: Unicode white space and the ASCII separators.
+_EDGE = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+LOCATION_TABLE_SQL = f"""
+WITH s AS (SELECT list_id, unnest(string_split(cities, ',')) AS entry,
+                  generate_subscripts(string_split(cities, ','), 1) AS i FROM city_lists WHERE cities IS NOT NULL),
+t AS (SELECT list_id, i, regexp_replace(entry, '^{_EDGE}+|{_EDGE}+$', '', 'g') AS q FROM s)
+SELECT list_id, CAST(ROW_NUMBER() OVER (PARTITION BY list_id ORDER BY i) - 1 AS INTEGER) AS city_pos,
+       q AS query_name, replace(lower(q), ' ', '_') AS city_id
+FROM t WHERE q <> ''
+"""
+
+
 def slug_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """City ids that several differently written names map to."""
     return A.slug_collisions(location_table(spark, tables_dir))
