@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from .dates import normalised_date
 
 RAW_PREFIX = "historical/dt="
-# Base name of a raw document: city id, '_', decimal hour, '.json'.
-RAW_NAME_PATTERN = r"^(.+)_([0-9]+)\.json$"
+# Base name of a raw document: city id, "_", decimal hour, ".json" (any character but a newline in the id).
+RAW_NAME_PATTERN = r"^([^\n]+)_([0-9]+)\.json$"
 # Unicode white space plus the ASCII separators that Python's str.strip drops.
 _EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 

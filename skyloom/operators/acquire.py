@@ -72,6 +72,21 @@ def _valid_hour(hour: Column) -> Column:
     return F.coalesce(hour.between(0, 23), F.lit(False))
 
 
+def default_slot(received_at: Column, offset_minutes: int = DEFAULT_OFFSET_MINUTES) -> Column:
+    """``(source_date, hour)`` of the receipt time read on a UTC+offset clock.
+
+    ``received_at`` is a UTC wall clock (TIMESTAMP_NTZ), so no session time
+    zone takes part.
+    """
+    local = received_at + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(int(offset_minutes)))
+    return F.struct(F.date_format(local, "yyyy-MM-dd").alias("source_date"), F.hour(local).alias("hour"))
+
+
+def cap_jobs(jobs: DataFrame, max_jobs: int = DEFAULT_MAX_JOBS) -> DataFrame:
+    """The first ``max_jobs`` jobs of each request, by 0-based position."""
+    return jobs.filter(F.col("job_pos") < max(int(max_jobs), 0))
+
+
 def analyse_requests(requests: DataFrame, offset_minutes: int = DEFAULT_OFFSET_MINUTES) -> DataFrame:
     """One row per request id: ``request_id, received_at, reason, jobs``.
 
@@ -91,9 +106,7 @@ def analyse_requests(requests: DataFrame, offset_minutes: int = DEFAULT_OFFSET_M
     empty = (payload.isNull() | (strip_space(payload) == "")
              | F.coalesce((kind == "OBJECT<>") | (kind == "VOID"), F.lit(False)))
 
-    local = F.col("received_at") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(int(offset_minutes)))
-    default_jobs = F.array(F.struct(F.date_format(local, "yyyy-MM-dd").alias("source_date"),
-                                    F.hour(local).alias("hour")))
+    default_jobs = F.array(default_slot(F.col("received_at"), offset_minutes))
 
     def element_error(e):
         job = _job_struct(e)
@@ -118,7 +131,7 @@ def plan_ingest_jobs(requests: DataFrame, max_jobs: int = DEFAULT_MAX_JOBS,
     """Accepted ``(request_id, job_pos, source_date, hour)`` jobs, first ``max_jobs`` per request."""
     analysed = analyse_requests(requests, offset_minutes).filter(F.col("reason").isNull())
     exploded = analysed.select("request_id", F.posexplode("jobs").alias("job_pos", "job"))
-    return (exploded.filter(F.col("job_pos") < max(int(max_jobs), 0))
+    return (cap_jobs(exploded, max_jobs)
             .select("request_id", F.col("job_pos").cast("int"), "job.source_date", F.col("job.hour").cast("int").alias("hour")))
 
 

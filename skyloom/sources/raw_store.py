@@ -40,7 +40,17 @@ def _is_local(filesystem) -> bool:
     return isinstance(filesystem, pafs.LocalFileSystem)
 
 
-def _writer(root: str, preserve_mtime: bool):
+def _as_instant(value, session_tz: str):
+    """A pandas timestamp from Spark as an aware instant.
+
+    Spark passes TIMESTAMP values to Python workers as naive wall clocks in
+    the session time zone.
+    """
+    stamp = pd.Timestamp(value)
+    return stamp.tz_localize(session_tz) if stamp.tzinfo is None else stamp
+
+
+def _writer(root: str, preserve_mtime: bool, session_tz: str):
     def write(batches):
         filesystem, base = _filesystem(root)
         for pdf in batches:
@@ -55,7 +65,7 @@ def _writer(root: str, preserve_mtime: bool):
                         out.write(body.encode("utf-8") if body is not None else b"")
                     filesystem.move(temp, target)
                     if preserve_mtime and _is_local(filesystem) and mtime is not None and not pd.isna(mtime):
-                        stamp = pd.Timestamp(mtime).timestamp()
+                        stamp = _as_instant(mtime, session_tz).timestamp()
                         os.utime(target, (stamp, stamp))
                     stored.append(True)
                     errors.append(None)
@@ -79,7 +89,8 @@ def write_raw_objects(objects: DataFrame, root: str, preserve_mtime: bool = True
     latest = (objects.groupBy("path")
               .agg(F.max_by(F.struct("body", "modified_at"), F.col("modified_at")).alias("_w"))
               .select("path", "_w.body", "_w.modified_at"))
-    outcomes = latest.mapInPandas(_writer(root, preserve_mtime), WRITE_OUTCOME_DDL)
+    session_tz = objects.sparkSession.conf.get("spark.sql.session.timeZone")
+    outcomes = latest.mapInPandas(_writer(root, preserve_mtime, session_tz), WRITE_OUTCOME_DDL)
     return materialise(outcomes)
 
 

@@ -136,3 +136,20 @@ def test_built_key_parses_back(spark, city, hour):
         raw_object_key(F.col("d"), F.col("c"), F.col("h")).alias("k"))
     back = row.select(key_city(F.col("k")).alias("c"), key_hour(F.col("k")).alias("h")).collect()[0]
     assert (back.c, back.h) == (city, hour)
+
+
+def test_raw_store_last_write_wins_and_keeps_times(spark, scratch):
+    from skyloom.sources.raw_store import read_raw_files
+    at = lambda h: dt.datetime(2024, 5, 1, h, tzinfo=dt.timezone.utc)
+    rows = [("historical/dt=2024-05-01/st._john's_05.json", '{"v":1}', at(1)),
+            ("historical/dt=2024-05-01/st._john's_05.json", '{"v":2}', at(3)),
+            ("historical/dt=2024-05-01/_são_paulo_07.json", "", at(2))]
+    root = os.path.join(scratch, "raw")
+    outcomes = write_raw_objects(spark.createDataFrame(rows, "path STRING, body STRING, modified_at TIMESTAMP"), root)
+    assert outcomes.filter("stored").count() == 2
+    back = {r.path: r for r in read_raw_files(spark, root).collect()}
+    assert back["historical/dt=2024-05-01/st._john's_05.json"].body == '{"v":2}'
+    assert back["historical/dt=2024-05-01/_são_paulo_07.json"].body == ""
+    seconds = {r.path: r.s for r in read_raw_files(spark, root, with_body=False)
+               .select("path", F.unix_seconds("modified_at").alias("s")).collect()}
+    assert seconds["historical/dt=2024-05-01/st._john's_05.json"] == int(at(3).timestamp())
