@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import epoch_seconds, normalised_date, slot_epoch_seconds
-from ..functions.keys import (RAW_NAME_PATTERN, base_name, date_folder, is_raw_json_key, key_city,
-                              key_hour, strip_space)
+from ..functions.keys import RAW_NAME_PATTERN, base_name, date_folder, is_raw_json_key, key_city, key_hour
 from ..schemas import SLOT_COLUMNS
+from .load import is_complete_object, parse_document
 
 KEY_COLUMNS = ["path", "source_date", "city_id", "hour"]
 
@@ -115,8 +115,6 @@ def raw_file_audit(raw: DataFrame) -> DataFrame:
     Categories are tested in order: outside, not_json, bad_date, bad_name,
     empty, corrupt, no_data, ok.
     """
-    from .load import parse_document, is_complete_object
-
     path = F.col("path")
     doc = parse_document(F.col("body"))
     has_data = (doc["location"].isNotNull()
@@ -135,15 +133,9 @@ def raw_file_audit(raw: DataFrame) -> DataFrame:
 
 def corrupt_raw_files(keys_with_body: DataFrame) -> DataFrame:
     """Keyed raw files whose body is empty or not one complete JSON object."""
-    from .load import parse_document, is_complete_object
-
     body = F.col("body")
     reason = (F.when(is_empty_body(body), "empty")
               .when(~is_complete_object(body, parse_document(body)), "corrupt"))
     return (keys_with_body.select(*KEY_COLUMNS, "modified_at", reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))
 
-
-__all__ = ["raw_manifest", "raw_date_folders", "parse_raw_keys", "processed_slots", "pending_files",
-           "newest_dates", "discover_backlog", "backlog_summary", "late_raw_arrivals",
-           "raw_retention_candidates", "raw_file_audit", "corrupt_raw_files", "strip_space", "key_city"]

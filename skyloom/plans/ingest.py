@@ -19,7 +19,8 @@ from ..sources.tables import read_raw_objects, read_table
 from .sqltext import strict_date_ok
 
 
-def _requests(spark, tables_dir):
+def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trigger requests with ``received_at`` as a UTC wall clock."""
     return read_table(spark, tables_dir, "ingest_requests").select(
         "request_id", "payload", F.col("received_at").cast("timestamp_ntz"))
 
@@ -54,12 +55,12 @@ def slug_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def plan_ingest_jobs(spark: SparkSession, tables_dir: str, max_jobs: int = A.DEFAULT_MAX_JOBS) -> DataFrame:
     """Accepted (date, hour) jobs of every trigger request."""
-    return A.plan_ingest_jobs(_requests(spark, tables_dir), max_jobs)
+    return A.plan_ingest_jobs(read_requests(spark, tables_dir), max_jobs)
 
 
 def request_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trigger requests the ingestion rejects, with the reason."""
-    return A.request_rejections(_requests(spark, tables_dir))
+    return A.request_rejections(read_requests(spark, tables_dir))
 
 
 def plan_fetches(spark: SparkSession, tables_dir: str, list_id=None, base_url: str = A.DEFAULT_BASE_URL,
@@ -71,7 +72,7 @@ def plan_fetches(spark: SparkSession, tables_dir: str, list_id=None, base_url: s
 
 def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Succeeded and attempted fetch counts per job and per request from the fetch log."""
-    return L.ingest_summary(_requests(spark, tables_dir), read_table(spark, tables_dir, "fetch_attempts"))
+    return L.ingest_summary(read_requests(spark, tables_dir), read_table(spark, tables_dir, "fetch_attempts"))
 
 
 INGEST_SUMMARY_SQL = """
