@@ -153,3 +153,21 @@ def test_raw_store_last_write_wins_and_keeps_times(spark, scratch):
     seconds = {r.path: r.s for r in read_raw_files(spark, root, with_body=False)
                .select("path", F.unix_seconds("modified_at").alias("s")).collect()}
     assert seconds["historical/dt=2024-05-01/st._john's_05.json"] == int(at(3).timestamp())
+
+
+def test_stream_load_from_a_file_store(spark, scratch):
+    from skyloom.streaming import jobs as S
+    root, out, cp = (os.path.join(scratch, n) for n in ("raw", "out", "cp"))
+    old = dt.datetime(2020, 1, 1)
+    first = [("historical/dt=2024-01-15/london_10.json", _doc("London", "2024-01-15", 10), old),
+             ("historical/dt=2024-01-15/oslo_03.json", "{broken", old),
+             ("historical/dt=2024-01-15/retry/lima_04.json", _doc("Lima", "2024-01-15", 4), old)]
+    write_raw_objects(spark.createDataFrame(first, "path STRING, body STRING, modified_at TIMESTAMP"), root)
+    S.stream_load(S.raw_object_stream_from_files(spark, root), out, cp)
+    later = [("historical/dt=2024-01-16/rome_05.json", _doc("Rome", "2024-01-16", 5), old),
+             ("historical/dt=2024-01-15/london_10.json", _doc("Changed", "2024-01-15", 10), old)]
+    write_raw_objects(spark.createDataFrame(later, "path STRING, body STRING, modified_at TIMESTAMP"), root)
+    S.stream_load(S.raw_object_stream_from_files(spark, root), out, cp)
+    rows = sorted((r.city_name, r.source_date, r.city_id, r.hour) for r in S.read_stream_output(spark, out).collect())
+    assert rows == [("Lima", "2024-01-15", "lima", 4), ("London", "2024-01-15", "london", 10),
+                    ("Rome", "2024-01-16", "rome", 5)]
