@@ -32,8 +32,8 @@ def rain_classifier(obs: DataFrame, split_date: str = SPLIT_DATE, seed: int = 7)
         usable = usable.filter(F.col(c).isNotNull())
     usable = usable.withColumn("label", (F.col("precipitation_mm") > 0).cast("double"))
     for c in RAIN_FEATURES:
-        usable = usable.withColumn(c, F.col(c).cast("double"))
-    assembler = VectorAssembler(inputCols=RAIN_FEATURES, outputCol="features")
+        usable = usable.withColumn(f"_f_{c}", F.col(c).cast("double"))
+    assembler = VectorAssembler(inputCols=[f"_f_{c}" for c in RAIN_FEATURES], outputCol="features")
     model = Pipeline(stages=[assembler, RandomForestClassifier(numTrees=40, maxDepth=6, seed=seed)]).fit(
         usable.filter(F.col("source_date") < split_date))
     scored = model.transform(usable.filter(F.col("source_date") >= split_date))
