@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.keys import city_slug, raw_object_key, strip_space
+from ..functions.keys import city_slug, strip_space
 
 DEFAULT_MAX_JOBS = 24
 # Clock of the default job: UTC+05:30, in minutes.
@@ -162,7 +162,3 @@ def plan_fetches(jobs: DataFrame, list_locations: DataFrame, base_url: str = DEF
         "request_id", "job_pos", F.col("loc.city_pos").alias("city_pos"), F.col("loc.query_name").alias("query_name"),
         F.col("loc.city_id").alias("city_id"), F.lit(history_url(base_url)).alias("url"),
         F.col("source_date").alias("dt"), "hour", F.lit("yes" if include_aqi else "no").alias("aqi"))
-
-
-def raw_key_of_plan(plan: DataFrame) -> Column:
-    return raw_object_key(F.col("dt"), F.col("city_id"), F.col("hour"))

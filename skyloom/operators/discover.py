@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import epoch_seconds, normalised_date, slot_epoch_seconds
-from ..functions.keys import RAW_NAME_PATTERN, base_name, date_folder, is_raw_json_key, key_city, key_hour
+from ..functions.keys import RAW_NAME_PATTERN, base_name, date_folder, is_raw_json_key, key_hour, key_slot
 from ..schemas import SLOT_COLUMNS
 from .load import is_complete_object, parse_document
 
@@ -45,11 +45,10 @@ def parse_raw_keys(manifest: DataFrame) -> DataFrame:
     The name must be ``{city_id}_{digits}.json``; the hour is kept as an
     integer even above 23.  Carries ``modified_at`` along.
     """
+    slot = key_slot(F.col("path"))
     keyed = manifest.select(
         "path",
-        normalised_date(F.col("dt")).alias("source_date"),
-        key_city(F.col("path")).alias("city_id"),
-        key_hour(F.col("path")).alias("hour"),
+        *[slot[c].alias(c) for c in SLOT_COLUMNS],
         "modified_at",
         *[c for c in manifest.columns if c == "body"],
     )
