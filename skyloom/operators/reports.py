@@ -32,6 +32,18 @@ def recent_dates(obs: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
             .filter(F.col("day_num") <= F.lit(max(int(days), 0))))
 
 
+def from_oldest_kept_date(obs: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Rows dated at or after the oldest date any city keeps; nothing ranked is lost.
+
+    Dropping dates older than every city's kept dates changes no dense rank,
+    so the reports may start from these rows.  The bound is a scalar
+    subquery over a narrow (city_name, source_date) pass; on a table
+    partitioned by ``source_date`` it prunes partitions when the scan runs.
+    """
+    oldest = recent_dates(obs, days).agg(F.min("source_date")).scalar()
+    return obs.filter(F.col("source_date") >= oldest)
+
+
 def _on_recent(obs: DataFrame, ranked: DataFrame) -> DataFrame:
     """Rows of ``obs`` whose (city_name, source_date) is ranked, with day_num."""
     r = ranked.select(F.col("city_name").alias("_rc"), F.col("source_date").alias("_rd"), "day_num")
@@ -41,7 +53,8 @@ def _on_recent(obs: DataFrame, ranked: DataFrame) -> DataFrame:
 
 def recent_days(obs: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
     """Every row of each city name's ``days`` newest dates, with ``day_num``."""
-    out = _on_recent(obs, recent_dates(obs, days))
+    rows = from_oldest_kept_date(obs, days)
+    out = _on_recent(rows, recent_dates(rows, days))
     return out.select(*OBSERVATION_COLUMNS, F.col("day_num").cast("int"))
 
 
@@ -64,7 +77,7 @@ def temperature_trends(obs: DataFrame, days: int = DEFAULT_DAYS, hours: tuple =
     lo, hi = hours
     day_time = F.coalesce(F.hour(local_time(F.col("observation_time"))).between(lo, hi), F.lit(False))
     t = F.when(day_time, F.col("temperature_c"))
-    per_day = obs.groupBy("city_name", "source_date").agg(
+    per_day = from_oldest_kept_date(obs, days).groupBy("city_name", "source_date").agg(
         F.sum(t).alias("_sum"), F.count(t).alias("_n"), F.min(t).alias("min_daily_temp"),
         F.max(t).alias("max_daily_temp"), F.count_if(day_time).alias("_rows"))
     out = _rank_pairs(per_day, days).filter(F.col("_rows") > 0).select(
@@ -79,7 +92,8 @@ def peak_hour_analysis(obs: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
     Rows are first summed per (city name, date, hour), so only those partial
     sums meet the ranked dates.
     """
-    slots = obs.groupBy("city_name", "source_date", F.col("hour").cast("int").alias("hour")).agg(
+    slots = from_oldest_kept_date(obs, days).groupBy(
+        "city_name", "source_date", F.col("hour").cast("int").alias("hour")).agg(
         F.sum("temperature_c").alias("_st"), F.count("temperature_c").alias("_nt"),
         F.sum("humidity").alias("_sh"), F.count("humidity").alias("_nh"), F.count(F.lit(1)).alias("_rows"))
     rows = _on_recent(slots, recent_dates(slots, days))
@@ -93,7 +107,7 @@ def peak_hour_analysis(obs: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
 
 def precipitation_vs_visibility(obs: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
     """Total precipitation and mean visibility per date and city name."""
-    per_day = obs.groupBy("city_name", "source_date").agg(
+    per_day = from_oldest_kept_date(obs, days).groupBy("city_name", "source_date").agg(
         F.sum("precipitation_mm").alias("total_daily_precipitation"),
         F.avg("visibility_km").alias("avg_daily_visibility"),
     )
@@ -115,8 +129,9 @@ def peak_hour_pick(obs: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
 
 def visibility_precip_correlation(obs: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
     """Pearson correlation of hourly precipitation and visibility per city name."""
-    rows = (_on_recent(obs.select("city_name", "source_date", "precipitation_mm", "visibility_km"),
-                       recent_dates(obs, days))
+    recent = from_oldest_kept_date(obs, days)
+    rows = (_on_recent(recent.select("city_name", "source_date", "precipitation_mm", "visibility_km"),
+                       recent_dates(recent, days))
             .filter(F.col("precipitation_mm").isNotNull() & F.col("visibility_km").isNotNull()))
     agg = rows.groupBy("city_name").agg(
         F.count(F.lit(1)).alias("pairs"),

@@ -57,3 +57,13 @@ def test_scan_reads_only_needed_columns(spark):
     plan = _plan(reports.temperature_trends(spark, data_dir("sf0.001")))
     schema = next(x for x in plan.splitlines() if "ReadSchema" in x)
     assert "humidity" not in schema and "temperature_c" in schema
+
+
+def test_recent_reports_prune_old_dates(spark, scratch):
+    from skyloom.operators.reports import temperature_trends
+    from skyloom.sources.observation_table import read_observation_table
+    root = os.path.join(scratch, "by-date")
+    write_partitioned(read_observations(spark, data_dir("sf0.001")), root, ("source_date",))
+    plan = _plan(temperature_trends(read_observation_table(spark, root)))
+    line = next(x for x in plan.splitlines() if "PartitionFilters" in x and "source_date" in x)
+    assert "subquery" in line.lower()
