@@ -171,3 +171,16 @@ def test_stream_load_from_a_file_store(spark, scratch):
     rows = sorted((r.city_name, r.source_date, r.city_id, r.hour) for r in S.read_stream_output(spark, out).collect())
     assert rows == [("Lima", "2024-01-15", "lima", 4), ("London", "2024-01-15", "london", 10),
                     ("Rome", "2024-01-16", "rome", 5)]
+
+
+def test_request_stream_with_a_dedup_horizon(spark, scratch):
+    from skyloom.streaming import jobs as S
+    src, jobs, rejects, cp = (os.path.join(scratch, n) for n in ("src", "jobs", "rejects", "cp"))
+    at = dt.datetime(2024, 1, 15, 18, 5)
+    rows = [(1, '{"date":"2024-01-15","hour":3}', at), (1, '{"date":"2024-01-15","hour":3}', at),
+            (2, '{"date":"2024-01-15","hour":99}', at), (3, None, at)]
+    spark.createDataFrame(rows, "request_id BIGINT, payload STRING, received_at TIMESTAMP_NTZ").write.parquet(src)
+    S.stream_request_jobs(S.request_stream(spark, src), jobs, rejects, cp, dedup_horizon="30 days")
+    got = sorted(tuple(r) for r in spark.read.parquet(jobs).select("request_id", "job_pos", "source_date", "hour").collect())
+    assert got == [(1, 0, "2024-01-15", 3), (3, 0, "2024-01-15", 23)]
+    assert [tuple(r) for r in spark.read.parquet(rejects).select("request_id", "reason").collect()] == [(2, "bad_hour")]
