@@ -152,9 +152,10 @@ def ingest_weather_hourly(requests: DataFrame, city_lists: DataFrame, transport,
 
     fetched = outcomes.filter(succeeded(outcomes)).withColumn(
         "path", raw_object_key(F.col("dt"), F.col("city_id"), F.col("hour")))
-    docs = (fetched.groupBy("path")
-            .agg(F.max_by("body", F.struct("request_id", "job_pos", "city_pos")).alias("body")))
-    stored = write_raw_objects(docs, raw_root, preserve_mtime=False).filter("stored").select("path")
+    fetch_order = F.struct("request_id", "job_pos", "city_pos")
+    stored = (write_raw_objects(fetched.select("path", "body", "request_id", "job_pos", "city_pos"), raw_root,
+                                preserve_mtime=False, write_order=fetch_order)
+              .filter("stored").select("path"))
     ok = fetched.join(stored, "path", "left_semi")
 
     per_request_jobs = jobs.groupBy("request_id").agg(F.count(F.lit(1)).alias("jobs"))

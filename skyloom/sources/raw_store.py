@@ -76,18 +76,20 @@ def _writer(root: str, preserve_mtime: bool, session_tz: str):
     return write
 
 
-def write_raw_objects(objects: DataFrame, root: str, preserve_mtime: bool = True) -> DataFrame:
+def write_raw_objects(objects: DataFrame, root: str, preserve_mtime: bool = True, write_order=None) -> DataFrame:
     """Store each ``(path, body[, modified_at])`` as the file ``root/path``.
 
-    When several rows share a key the one with the latest ``modified_at``
-    wins, so the store ends as if the writes had happened in time order.
+    When several rows share a key the greatest ``write_order`` wins (by
+    default the latest ``modified_at``), so the store ends as if the writes
+    had happened in that order; one grouping by key picks the winners.
     Every file is written under a temporary name and renamed into place.
     Returns one outcome row per key, computed once.
     """
     if "modified_at" not in objects.columns:
         objects = objects.withColumn("modified_at", F.lit(None).cast("timestamp"))
+    order = F.col("modified_at") if write_order is None else write_order
     latest = (objects.groupBy("path")
-              .agg(F.max_by(F.struct("body", "modified_at"), F.col("modified_at")).alias("_w"))
+              .agg(F.max_by(F.struct("body", "modified_at"), order).alias("_w"))
               .select("path", "_w.body", "_w.modified_at"))
     session_tz = objects.sparkSession.conf.get("spark.sql.session.timeZone")
     outcomes = latest.mapInPandas(_writer(root, preserve_mtime, session_tz), WRITE_OUTCOME_DDL)
