@@ -26,18 +26,24 @@ OUTCOME_DDL = ("request_id BIGINT, job_pos INT, city_pos INT, query_name STRING,
 
 
 class HttpTransport:
-    """GET ``url?key=...&q=...&dt=...&hour=...&aqi=...`` with a timeout and no retry."""
+    """GET ``url?key=...&q=...&dt=...&hour=...&aqi=...`` with a timeout and no retry.
 
-    def __init__(self, api_key: str):
+    ``opener`` defaults to ``urllib.request.urlopen``; any callable taking
+    ``(url, timeout=...)`` and returning a response works.
+    """
+
+    def __init__(self, api_key: str, opener=None):
         self.api_key = api_key
+        self.opener = opener
 
     def secrets(self) -> list:
         return [self.api_key] if self.api_key else []
 
     def get(self, url: str, params: dict, timeout: float):
         query = urllib.parse.urlencode({"key": self.api_key, **params})
+        opener = self.opener or urllib.request.urlopen
         try:
-            with urllib.request.urlopen(f"{url}?{query}", timeout=timeout) as resp:
+            with opener(f"{url}?{query}", timeout=timeout) as resp:
                 return resp.status, resp.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as exc:
             return exc.code, None

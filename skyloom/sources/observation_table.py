@@ -125,8 +125,9 @@ def register_table(spark: SparkSession, name: str, root: str, partition_by=DEFAU
     fields = [f for f in OBSERVATION_SCHEMA.fields if f.name not in parts] + \
              [f for p in parts for f in OBSERVATION_SCHEMA.fields if f.name == p]
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in fields)
+    location = root.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE TABLE `{name}` ({cols}) USING parquet PARTITIONED BY ({', '.join(parts)}) "
-              f"LOCATION '{root}' OPTIONS (compression 'snappy')")
+              f"LOCATION '{location}' OPTIONS (compression 'snappy')")
     spark.catalog.recoverPartitions(name)
 
 
