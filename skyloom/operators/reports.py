@@ -1,11 +1,13 @@
 """Reports over each city name's newest dates with data, and table-wide summaries.
 
 A city's "recent days" are its newest distinct ``source_date`` values, ranked
-as stored text.  The rank is computed on the small set of distinct
-``(city_name, source_date)`` pairs, never on the rows themselves, so a city
-name that holds a large share of the table never lands in one task: the rows
-are filtered by a join on the ranked pairs and aggregated with map-side
-partial aggregation.
+as stored text.  The rank is never computed over rows: reports that group by
+(city name, date) aggregate first, with map-side partial aggregation, and
+rank those aggregates; reports that need rows join them to the small set of
+ranked (city name, date) pairs.  Either way a city name holding a large share
+of the table never lands in one task.  Every report first drops dates older
+than the oldest date any city keeps, which prunes partitions of a
+date-partitioned table.
 """
 
 from __future__ import annotations
@@ -26,10 +28,7 @@ def recent_dates(obs: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
     Null city names form one group.  Ranks are dense and descending in text
     order, so calendar gaps are skipped.
     """
-    pairs = obs.select("city_name", "source_date").distinct()
-    w = Window.partitionBy("city_name").orderBy(F.col("source_date").desc())
-    return (pairs.withColumn("day_num", F.dense_rank().over(w))
-            .filter(F.col("day_num") <= F.lit(max(int(days), 0))))
+    return _rank_pairs(obs.select("city_name", "source_date").distinct(), days)
 
 
 def from_oldest_kept_date(obs: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
