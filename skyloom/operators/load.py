@@ -61,15 +61,34 @@ def document_fields(doc: Column) -> list:
     ]
 
 
+def parse_documents(docs: DataFrame) -> DataFrame:
+    """Keyed raw files with their parsed fields (``_doc``) and ``reason``, dropping the body.
+
+    ``reason`` is null for one complete JSON object, else 'empty' or
+    'corrupt'.  Each body is parsed once; rows and rejects both derive from
+    this.
+    """
+    body = F.col("body")
+    doc = parse_document(body)
+    reason = (F.when(F.length(body) == 0, F.lit("empty"))
+              .when(~is_complete_object(body, doc), F.lit("corrupt")))
+    extra = [c for c in ("modified_at",) if c in docs.columns]
+    return docs.select("path", *SLOT_COLUMNS, *extra, doc.alias("_doc"), reason.alias("reason"))
+
+
+def flatten_parsed(parsed: DataFrame) -> DataFrame:
+    """``path``, the 18 data columns and the slot of each complete document."""
+    return (parsed.filter(F.col("reason").isNull())
+            .select("path", *document_fields(F.col("_doc")), *SLOT_COLUMNS))
+
+
 def flatten_observations(docs: DataFrame) -> DataFrame:
     """One row per parseable document: ``path``, 18 data columns and the slot.
 
     ``docs`` holds keyed raw files (``path``, slot columns, ``body``).
     Empty and corrupt bodies give no row.
     """
-    parsed = docs.select("path", *SLOT_COLUMNS, parse_document(F.col("body")).alias("_doc"), "body")
-    ok = parsed.filter(is_complete_object(F.col("body"), F.col("_doc")))
-    return ok.select("path", *document_fields(F.col("_doc")), *SLOT_COLUMNS)
+    return flatten_parsed(parse_documents(docs))
 
 
 def stamp_observations(rows: DataFrame, processing_time) -> DataFrame:

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from ..functions.dates import normalised_date
 from ..functions.keys import date_folder
 from ..operators import discover as D
-from ..operators.load import flatten_observations, spread_for_parsing, stamp_observations
+from ..operators.load import (flatten_observations, flatten_parsed, parse_documents, spread_for_parsing,
+                              stamp_observations)
 from ..operators.reports import temperature_trends
 from ..schemas import DEFAULT_PARTITION_BY, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, RAW_OBJECT_DDL, SLOT_COLUMNS, struct_of
 from ..session import materialise
@@ -116,8 +117,9 @@ def incremental_load(spark: SparkSession, raw_root: str, table_root: str, max_da
     folders = [r.dt for r in backlog.select(date_folder(F.col("path")).alias("dt")).distinct().collect()]
     bodies = read_raw_store(spark, raw_root, raw_format, folders).select("path", "modified_at", "body")
     docs = spread_for_parsing(backlog.join(bodies, ["path", "modified_at"]))
-    rows = materialise(stamp_observations(flatten_observations(docs), clock))
-    failed = materialise(D.corrupt_raw_files(docs))
+    parsed = materialise(parse_documents(docs))
+    rows = stamp_observations(flatten_parsed(parsed), clock)
+    failed = parsed.filter(F.col("reason").isNotNull())
     records, n_failed = rows.count(), failed.count()
 
     if records:
