@@ -138,3 +138,14 @@ def corrupt_raw_files(keys_with_body: DataFrame) -> DataFrame:
     return (keys_with_body.select(*KEY_COLUMNS, "modified_at", reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))
 
+
+
+def backlog_age(pending: DataFrame) -> DataFrame:
+    """Per pending date: files waiting and the longest wait (hours) from slot to write.
+
+    The slot hour is read on the UTC+05:30 ingestion clock; hours outside
+    0-23 give no wait.
+    """
+    wait = F.when(F.col("hour").between(0, 23),
+                  (epoch_seconds(F.col("modified_at")) - slot_epoch_seconds(F.col("source_date"), F.col("hour"))) / 3600.0)
+    return pending.groupBy("source_date").agg(F.count(F.lit(1)).alias("files"), F.max(wait).alias("max_wait_hours"))

@@ -207,3 +207,17 @@ def raw_vs_loaded_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.filter(differs).select(
         "path", *SLOT_COLUMNS, F.col("_l.temperature_c").alias("loaded_temperature_c"),
         F.col("temperature_c").alias("raw_temperature_c"))
+
+
+def backlog_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending files per date and the longest wait since their slot hour."""
+    return D.backlog_age(_pending(spark, tables_dir))
+
+
+BACKLOG_AGE_SQL = f"""
+SELECT source_date, COUNT(*) AS files,
+       MAX(CASE WHEN hour BETWEEN 0 AND 23 THEN (epoch(modified_at)
+           - ((date_diff('day', DATE '1970-01-01', CAST(source_date AS DATE)) * 24 + hour) * 3600 - 19800)) / 3600.0 END)
+           AS max_wait_hours
+FROM ({_PENDING_SQL}) p GROUP BY source_date
+"""
