@@ -11,18 +11,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by the session's checkpoint setting.
 
     Jobs cut lineage and keep intermediate tables there, so it must be a
-    folder every executor can reach.  The caller (or the cluster) sets it.
+    folder every executor can reach.  Without the setting it is a folder
+    below the session's warehouse, which executors share as well.
     """
     directory = spark.sparkContext.getCheckpointDir()
     if not directory:
-        directory = spark.conf.get("spark.checkpoint.dir", None)
-        if directory:
-            spark.sparkContext.setCheckpointDir(directory)
-            directory = spark.sparkContext.getCheckpointDir()
-    if not directory:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared folder "
-            "before running jobs that materialise intermediate results")
+        directory = (spark.conf.get("spark.checkpoint.dir", None)
+                     or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+        spark.sparkContext.setCheckpointDir(directory)
+        directory = spark.sparkContext.getCheckpointDir()
     return directory
 
 
