@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialise, scratch_root
 from ..sources.tables import read_table
-from . import mixing, packing, sharding, token_files
+from . import language, mixing, packing, quality_rules, sharding, token_files
 from .tables import word_count
 from .tokens import tokenizer_path
 
@@ -40,3 +40,21 @@ def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_root(spark, "token-files")
     token_files.write_token_files(read_table(spark, tables_dir, "documents"), root, tokenizer_path(), end_id=2)
     return token_files.read_token_files(spark, root)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document; a fixed quarter of them, held out, teaches nothing."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    profiles = language.learn_profiles(docs.where(~held_out))
+    return language.identify_languages(docs, profiles, "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of every document and whether basic limits and learned rules keep it."""
+    docs = read_table(spark, tables_dir, "documents")
+    rules = quality_rules.learn_from_labels(docs, read_table(spark, tables_dir, "labels"))
+    failed, rule = quality_rules.base_failed(), quality_rules.first_rule(rules)
+    return quality_rules.text_statistics(docs, "doc_id").select(
+        "doc_id", *quality_rules.STATISTICS[:5], failed.alias("base_failed"), (~failed & rule.isNull()).alias("kept"),
+        F.when(~failed, rule).alias("rule"))
