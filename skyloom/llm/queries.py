@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialise, scratch_root
 from ..sources.tables import read_table
-from . import language, mixing, packing, quality_rules, sharding, token_files
+from . import html_text, language, mixing, packing, quality_rules, sharding, token_files
 from .tables import word_count
 from .tokens import tokenizer_path
 
@@ -58,3 +58,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_rules.text_statistics(docs, "doc_id").select(
         "doc_id", *quality_rules.STATISTICS[:5], failed.alias("base_failed"), (~failed & rule.isNull()).alias("kept"),
         F.when(~failed, rule).alias("rule"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = html_text.extract_text(read_table(spark, tables_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
