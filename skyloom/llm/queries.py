@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialise, scratch_root
 from ..sources.tables import read_table
-from . import html_text, language, mixing, packing, quality_rules, sharding, token_files
+from . import html_text, jaccard_join, language, mixing, packing, quality_rules, sharding, token_files
 from .tables import word_count
 from .tokens import tokenizer_path
 
@@ -64,3 +64,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     texts = html_text.extract_text(read_table(spark, tables_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 in 100 of their four-word shingles."""
+    return jaccard_join.jaccard_components(read_table(spark, tables_dir, "documents"))
