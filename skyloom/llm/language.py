@@ -108,16 +108,19 @@ def identify_languages(docs: DataFrame, profiles: dict[str, list[int]], *kept: C
     A null text or one without letters is ``und`` with score 0.  Equal distances
     go to the language that sorts first.
     """
-    rows = docs.select(*kept, F.col("text").alias("_text"))
-    names = rows.columns[:-1]
+    rows = docs.select(*kept)
+    names = rows.columns
+    at = names.index("text") if "text" in names else len(names)
+    if at == len(names):
+        rows = docs.select(*kept, F.col("text").alias("_text"))
 
     def identify(batches):
         matcher = Matcher(profiles)
         for batch in batches:
-            found = [matcher.identify(text.as_py()) for text in batch.column(len(names))]
+            found = [matcher.identify(text.as_py()) for text in batch.column(at)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array([x for x, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())],
+                [*batch.columns[:len(names)], pa.array([x for x, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())],
                 [*names, "lang_pred", "score"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:len(names)])
     return rows.mapInArrow(identify, f"{schema}, lang_pred string, score double")

@@ -49,12 +49,15 @@ def text_statistics(docs: DataFrame, *kept: Column | str) -> DataFrame:
     earlier line; ``n_repeat_words`` words in five-word windows found twice or
     more; ASCII capitals, digits and punctuation; words equal to the one before.
     """
-    rows = docs.select(*kept, F.col("text").alias("_text"))
-    names = rows.columns[:-1]
+    rows = docs.select(*kept)
+    names = rows.columns
+    at = names.index("text") if "text" in names else len(names)
+    if at == len(names):
+        rows = docs.select(*kept, F.col("text").alias("_text"))
 
     def measure(batches):
         for batch in batches:
-            for first, texts in text_slices(batch.column(len(names))):
+            for first, texts in text_slices(batch.column(at)):
                 words = Words(texts)
                 hashes, data = words.hashes(), words.data
                 same = np.concatenate([[False], hashes[1:] == hashes[:-1]]) if len(hashes) else np.zeros(0, bool)
@@ -65,10 +68,10 @@ def text_statistics(docs: DataFrame, *kept: Column | str) -> DataFrame:
                          _repeated_words(words, hashes), words.per_text(_UPPER[data]), words.per_text(_DIGITS[data]),
                          words.per_text(_MARKS[data]), words.per_text_words(same)]
                 yield pa.RecordBatch.from_arrays(
-                    [*(c.slice(first, len(texts)) for c in batch.columns[:-1]), *(pa.array(x, pa.int64()) for x in found)],
+                    [*(c.slice(first, len(texts)) for c in batch.columns[:len(names)]), *(pa.array(x, pa.int64()) for x in found)],
                     [*names, *STATISTICS])
 
-    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1]]
+    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:len(names)]]
     return rows.mapInArrow(measure, ", ".join([*schema, *(f"{x} long" for x in STATISTICS)]))
 
 

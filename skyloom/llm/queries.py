@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialise, scratch_root
 from ..sources.tables import read_table
-from . import html_text, jaccard_join, language, mixing, packing, quality_rules, sharding, token_files
+from . import embedding_dedup, html_text, jaccard_join, language, mixing, packing, quality_rules, sharding, token_files
 from .tables import word_count
 from .tokens import tokenizer_path
 
@@ -69,3 +69,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 in 100 of their four-word shingles."""
     return jaccard_join.jaccard_components(read_table(spark, tables_dir, "documents"))
+
+
+def embedding_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of equally labelled vectors with a cosine of at least 0.93."""
+    return embedding_dedup.near_duplicates(read_table(spark, tables_dir, "embeddings"))
