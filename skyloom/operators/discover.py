@@ -124,7 +124,7 @@ def raw_file_audit(raw: DataFrame) -> DataFrame:
                 .when(normalised_date(date_folder(path)).isNull(), "bad_date")
                 .when(~base_name(path).rlike(RAW_NAME_PATTERN) | key_hour(path).isNull(), "bad_name")
                 .when(is_empty_body(F.col("body")), "empty")
-                .when(~is_complete_object(F.col("body"), doc), "corrupt")
+                .when(~is_complete_object(F.col("body")), "corrupt")
                 .when(~has_data, "no_data")
                 .otherwise("ok"))
     return raw.select("path", category.alias("category"))
@@ -134,7 +134,7 @@ def corrupt_raw_files(keys_with_body: DataFrame) -> DataFrame:
     """Keyed raw files whose body is empty or not one complete JSON object."""
     body = F.col("body")
     reason = (F.when(is_empty_body(body), "empty")
-              .when(~is_complete_object(body, parse_document(body)), "corrupt"))
+              .when(~is_complete_object(body), "corrupt"))
     return (keys_with_body.select(*KEY_COLUMNS, "modified_at", reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))
 

@@ -46,7 +46,7 @@ class HttpTransport:
             with opener(f"{url}?{query}", timeout=timeout) as resp:
                 return resp.status, resp.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as exc:
-            return exc.code, None
+            return exc.code, exc.read().decode("utf-8", errors="replace")
 
 
 def redact(text: str, secrets: list) -> str:
@@ -68,7 +68,7 @@ def _fetcher(transport, timeout: float, require_json: bool):
                 try:
                     status, text = transport.get(row.url, params, timeout)
                     if status != 200:
-                        error = f"HTTP error {status}"
+                        error = f"HTTP error {status}" + (f": {text}" if text else "")
                     else:
                         if require_json:
                             json.loads(text)

@@ -7,41 +7,35 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..schemas import CORRUPT_COLUMN, DATA_COLUMNS, OBSERVATION_COLUMNS, RAW_DOCUMENT_SCHEMA, SLOT_COLUMNS
-
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
-
+from ..schemas import DATA_COLUMNS, OBSERVATION_COLUMNS, RAW_DOCUMENT_SCHEMA, SLOT_COLUMNS
 
 def parse_document(body: Column) -> Column:
     """The fields the load reads, parsed from document text with the declared schema.
 
+    A value of another type than declared reads as null, as a missing one does.
     Multi-line layout is irrelevant: each body is one whole document.
     """
-    return F.from_json(body, RAW_DOCUMENT_SCHEMA, _PARSE_OPTIONS)
+    return F.from_json(body, RAW_DOCUMENT_SCHEMA)
 
 
 # The white space JSON allows around a value.
 JSON_SPACE = " \t\n\r"
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread rows over all task slots when the scan yields fewer splits than slots.
+# Follows a document in an array; two elements then show that the document was one value.
+_MARKER = "end of document"
 
-    Parsing documents costs far more CPU than reading them, and a small raw
-    table can arrive as a single row group.  Large inputs already have many
-    splits and are left as they are, with no extra shuffle.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
 
+def is_complete_object(body: Column) -> Column:
+    """True when ``body``, trimmed of white space, is one complete JSON object.
 
-def is_complete_object(body: Column, doc: Column) -> Column:
-    """True when ``body``, trimmed of white space, is one complete JSON object."""
+    Text after the object, a second value and an object that repeats a key all
+    make it incomplete.  Which types its fields have doesn't matter.
+    """
     trimmed = F.btrim(body, F.lit(JSON_SPACE))
-    return F.coalesce(
-        doc.isNotNull() & doc[CORRUPT_COLUMN].isNull()
-        & trimmed.startswith("{") & trimmed.endswith("}"),
-        F.lit(False))
+    parsed = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(f',"{_MARKER}"]')))
+    element = lambda k, kind: F.try_variant_get(parsed, f"$[{k}]", kind)
+    return F.coalesce(trimmed.startswith("{") & (element(1, "string") == _MARKER) & element(2, "variant").isNull(), F.lit(False))
 
 
 def document_fields(doc: Column) -> list:
@@ -71,7 +65,7 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     body = F.col("body")
     doc = parse_document(body)
     reason = (F.when(F.length(body) == 0, F.lit("empty"))
-              .when(~is_complete_object(body, doc), F.lit("corrupt")))
+              .when(~is_complete_object(body), F.lit("corrupt")))
     extra = [c for c in ("modified_at",) if c in docs.columns]
     return docs.select("path", *SLOT_COLUMNS, *extra, doc.alias("_doc"), reason.alias("reason"))
 

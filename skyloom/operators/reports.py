@@ -5,9 +5,7 @@ as stored text.  The rank is never computed over rows: reports that group by
 (city name, date) aggregate first, with map-side partial aggregation, and
 rank those aggregates; reports that need rows join them to the small set of
 ranked (city name, date) pairs.  Either way a city name holding a large share
-of the table never lands in one task.  Every report first drops dates older
-than the oldest date any city keeps, which prunes partitions of a
-date-partitioned table.
+of the table never lands in one task.
 """
 
 from __future__ import annotations
@@ -31,18 +29,6 @@ def recent_dates(obs: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
     return _rank_pairs(obs.select("city_name", "source_date").distinct(), days)
 
 
-def from_oldest_kept_date(obs: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
-    """Rows dated at or after the oldest date any city keeps; nothing ranked is lost.
-
-    Dropping dates older than every city's kept dates changes no dense rank,
-    so the reports may start from these rows.  The bound is a scalar
-    subquery over a narrow (city_name, source_date) pass; on a table
-    partitioned by ``source_date`` it prunes partitions when the scan runs.
-    """
-    oldest = recent_dates(obs, days).agg(F.min("source_date")).scalar()
-    return obs.filter(F.col("source_date") >= oldest)
-
-
 def _on_recent(obs: DataFrame, ranked: DataFrame) -> DataFrame:
     """Rows of ``obs`` whose (city_name, source_date) is ranked, with day_num."""
     r = ranked.select(F.col("city_name").alias("_rc"), F.col("source_date").alias("_rd"), "day_num")
@@ -52,8 +38,7 @@ def _on_recent(obs: DataFrame, ranked: DataFrame) -> DataFrame:
 
 def recent_days(obs: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
     """Every row of each city name's ``days`` newest dates, with ``day_num``."""
-    rows = from_oldest_kept_date(obs, days)
-    out = _on_recent(rows, recent_dates(rows, days))
+    out = _on_recent(obs, recent_dates(obs, days))
     return out.select(*OBSERVATION_COLUMNS, F.col("day_num").cast("int"))
 
 
@@ -76,7 +61,7 @@ def temperature_trends(obs: DataFrame, days: int = DEFAULT_DAYS, hours: tuple =
     lo, hi = hours
     day_time = F.coalesce(F.hour(local_time(F.col("observation_time"))).between(lo, hi), F.lit(False))
     t = F.when(day_time, F.col("temperature_c"))
-    per_day = from_oldest_kept_date(obs, days).groupBy("city_name", "source_date").agg(
+    per_day = obs.groupBy("city_name", "source_date").agg(
         F.sum(t).alias("_sum"), F.count(t).alias("_n"), F.min(t).alias("min_daily_temp"),
         F.max(t).alias("max_daily_temp"), F.count_if(day_time).alias("_rows"))
     out = _rank_pairs(per_day, days).filter(F.col("_rows") > 0).select(
@@ -88,15 +73,14 @@ def temperature_trends(obs: DataFrame, days: int = DEFAULT_DAYS, hours: tuple =
 def peak_hour_analysis(obs: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
     """Mean temperature, mean humidity and row count per city name and hour.
 
-    Rows are first summed per (city name, date, hour), so only those partial
-    sums meet the ranked dates.
+    Rows are first summed per (city name, date, hour), in one scan, and the
+    dates are ranked on those sums.
     """
-    slots = from_oldest_kept_date(obs, days).groupBy(
+    slots = obs.groupBy(
         "city_name", "source_date", F.col("hour").cast("int").alias("hour")).agg(
         F.sum("temperature_c").alias("_st"), F.count("temperature_c").alias("_nt"),
         F.sum("humidity").alias("_sh"), F.count("humidity").alias("_nh"), F.count(F.lit(1)).alias("_rows"))
-    rows = _on_recent(slots, recent_dates(slots, days))
-    out = rows.groupBy("city_name", "hour").agg(
+    out = _rank_pairs(slots, days).groupBy("city_name", "hour").agg(
         F.try_divide(F.sum("_st"), F.sum("_nt")).alias("avg_temp"),
         F.try_divide(F.sum("_sh").cast("double"), F.sum("_nh")).alias("avg_humidity"),
         F.sum("_rows").alias("readings_count"),
@@ -106,7 +90,7 @@ def peak_hour_analysis(obs: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
 
 def precipitation_vs_visibility(obs: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
     """Total precipitation and mean visibility per date and city name."""
-    per_day = from_oldest_kept_date(obs, days).groupBy("city_name", "source_date").agg(
+    per_day = obs.groupBy("city_name", "source_date").agg(
         F.sum("precipitation_mm").alias("total_daily_precipitation"),
         F.avg("visibility_km").alias("avg_daily_visibility"),
     )
@@ -128,9 +112,8 @@ def peak_hour_pick(obs: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
 
 def visibility_precip_correlation(obs: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
     """Pearson correlation of hourly precipitation and visibility per city name."""
-    recent = from_oldest_kept_date(obs, days)
-    rows = (_on_recent(recent.select("city_name", "source_date", "precipitation_mm", "visibility_km"),
-                       recent_dates(recent, days))
+    rows = (_on_recent(obs.select("city_name", "source_date", "precipitation_mm", "visibility_km"),
+                       recent_dates(obs, days))
             .filter(F.col("precipitation_mm").isNotNull() & F.col("visibility_km").isNotNull()))
     agg = rows.groupBy("city_name").agg(
         F.count(F.lit(1)).alias("pairs"),

@@ -135,22 +135,33 @@ def backfill_missing_slots(spark: SparkSession, tables_dir: str, list_id=None, f
 
 
 def ingest_weather_hourly(requests: DataFrame, city_lists: DataFrame, transport, raw_root: str, list_id=None,
-                          max_jobs: int = A.DEFAULT_MAX_JOBS, offset_minutes: int = A.DEFAULT_OFFSET_MINUTES,
-                          base_url: str = A.DEFAULT_BASE_URL, concurrency: int = 8) -> DataFrame:
-    """The whole ingestion run; returns per-request totals.
+                          **settings) -> DataFrame:
+    """The whole ingestion run; returns per-request totals (see :func:`ingest_documents`)."""
+    return ingest_documents(requests, city_lists, transport, raw_root, list_id, **settings)[0]
+
+
+def ingest_documents(requests: DataFrame, city_lists: DataFrame, transport, raw_root: str, list_id=None,
+                     max_jobs: int = A.DEFAULT_MAX_JOBS, offset_minutes: int = A.DEFAULT_OFFSET_MINUTES,
+                     base_url: str = A.DEFAULT_BASE_URL, concurrency: int = 8,
+                     require_json: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Fetch and store what requests ask for; returns their totals and the stored objects.
 
     Parse, validate and cap each request's jobs; fetch every job for every
     location of the list (one failure fails one fetch); store each fetched
     document under its raw key, last write wins; count per request.  A
-    rejected request, or an empty location list, reports status 500.
+    rejected request, or an empty location list, reports status 500.  A date
+    or city id with a slash would change the document's folder, so it isn't
+    stored and counts as failed.  ``require_json`` makes a successful answer
+    that isn't JSON a failure too.
     """
     analysed = A.analyse_requests(requests, offset_minutes)
     jobs = A.plan_ingest_jobs(requests, max_jobs, offset_minutes)
     locs = list_locations(city_lists, list_id)
     n_locs = locs.agg(F.count(F.lit(1))).scalar()
-    outcomes = fetch_documents(A.plan_fetches(jobs, locs, base_url), transport, concurrency)
+    outcomes = fetch_documents(A.plan_fetches(jobs, locs, base_url), transport, concurrency,
+                               require_json=require_json)
 
-    fetched = outcomes.filter(succeeded(outcomes)).withColumn(
+    fetched = outcomes.filter(succeeded(outcomes) & ~F.concat_ws(" ", "dt", "city_id").contains("/")).withColumn(
         "path", raw_object_key(F.col("dt"), F.col("city_id"), F.col("hour")))
     fetch_order = F.struct("request_id", "job_pos", "city_pos")
     stored = (write_raw_objects(fetched.select("path", "body", "request_id", "job_pos", "city_pos"), raw_root,
@@ -165,9 +176,12 @@ def ingest_weather_hourly(requests: DataFrame, city_lists: DataFrame, transport,
            .join(per_request_jobs, "request_id", "left")
            .join(per_request_ok, "request_id", "left"))
     n_jobs = F.coalesce(F.col("jobs"), F.lit(0))
-    return out.select(
+    objects = ok.groupBy("path").agg(F.max_by("body", fetch_order).alias("body")).withColumn(
+        "modified_at", F.current_timestamp())
+    totals = out.select(
         "request_id",
         F.when(accepted, 200).otherwise(500).cast("int").alias("status_code"),
         F.when(accepted, n_jobs).otherwise(0).cast("int").alias("jobs"),
         F.when(accepted, n_jobs * n_locs).otherwise(0).cast("int").alias("attempted"),
         F.when(accepted, F.coalesce(F.col("succeeded"), F.lit(0))).otherwise(0).cast("int").alias("succeeded"))
+    return totals, objects

@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import normalised_date
 from ..functions.keys import date_folder
 from ..operators import discover as D
-from ..operators.load import (flatten_observations, flatten_parsed, parse_documents, spread_for_parsing,
-                              stamp_observations)
+from ..operators.load import flatten_observations, flatten_parsed, parse_documents, stamp_observations
 from ..operators.reports import temperature_trends
 from ..schemas import DEFAULT_PARTITION_BY, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, RAW_OBJECT_DDL, SLOT_COLUMNS, struct_of
 from ..session import materialise
@@ -116,7 +115,22 @@ def incremental_load(spark: SparkSession, raw_root: str, table_root: str, max_da
 
     folders = [r.dt for r in backlog.select(date_folder(F.col("path")).alias("dt")).distinct().collect()]
     bodies = read_raw_store(spark, raw_root, raw_format, folders).select("path", "modified_at", "body")
-    docs = spread_for_parsing(backlog.join(bodies, ["path", "modified_at"]))
+    return _append_documents(backlog.join(bodies, ["path", "modified_at"]), table_root, n_backlog, clock, partition_by)
+
+
+def load_documents(objects: DataFrame, table_root: str, clock=None, partition_by=DEFAULT_PARTITION_BY) -> LoadRun:
+    """Append the given raw objects (``path, body, modified_at``) whose slots the table lacks.
+
+    For documents that have just been stored; the raw store isn't listed.
+    """
+    clock, spark = clock or utc_now(), objects.sparkSession
+    keys = D.parse_raw_keys(D.raw_manifest(objects, with_body=True))
+    docs = materialise(D.pending_files(keys, D.processed_slots(read_observation_table(spark, table_root))))
+    return _append_documents(docs, table_root, docs.count(), clock, partition_by)
+
+
+def _append_documents(docs: DataFrame, table_root: str, n_backlog: int, clock, partition_by) -> LoadRun:
+    """Parse keyed raw files, append their rows and record those that can't be parsed."""
     parsed = materialise(parse_documents(docs))
     rows = stamp_observations(flatten_parsed(parsed), clock)
     failed = parsed.filter(F.col("reason").isNotNull())
@@ -136,13 +150,13 @@ def load_metrics(run: LoadRun, spark: SparkSession) -> DataFrame:
 
 
 def catch_up_load(spark: SparkSession, raw_root: str, table_root: str, max_days: int = 7,
-                  raw_format: str = "table", partition_by=DEFAULT_PARTITION_BY, max_runs: int = 10_000) -> DataFrame:
+                  raw_format: str = "table", partition_by=DEFAULT_PARTITION_BY) -> DataFrame:
     """Repeat the daily load until no backlog remains; the rows appended by all runs.
 
     Each run sees the table the previous run left, and has a later clock.
     """
     runs, clock = [], None
-    for _ in range(max_runs):
+    while True:
         now = utc_now()
         clock = now if clock is None or now > clock else clock + dt.timedelta(seconds=1)
         run = incremental_load(spark, raw_root, table_root, max_days, clock, raw_format, partition_by)
@@ -176,7 +190,7 @@ def reload_changed_slots(spark: SparkSession, raw_root: str, table_root: str, cl
     latest = (table.filter(day.isNotNull() & F.col("hour").isNotNull())
               .groupBy(day.alias("source_date"), "city_id", "hour")
               .agg(F.max("processing_time").alias("_latest")))
-    raw = spread_for_parsing(read_raw_store(spark, raw_root, raw_format))
+    raw = read_raw_store(spark, raw_root, raw_format)
     keys = D.parse_raw_keys(D.raw_manifest(raw, with_body=True))
     changed = keys.join(latest, SLOT_COLUMNS).filter(F.col("modified_at") > F.col("_latest"))
     new_rows = materialise(stamp_observations(flatten_observations(changed), clock))
@@ -224,13 +238,12 @@ def deduplicate_in_place(spark: SparkSession, table_root: str, partition_by=DEFA
     return read_observation_table(spark, table_root)
 
 
-def compact_by_date(spark: SparkSession, rows: DataFrame, new_root: str, files_per_date: int = 2) -> DataFrame:
+def compact_by_date(spark: SparkSession, rows: DataFrame, new_root: str) -> DataFrame:
     """Rewrite rows under ``new_root`` partitioned by ``source_date`` only; read them back.
 
-    Each date gets at most ``files_per_date`` files (rows are hashed by slot
-    into that many writers), instead of one file per slot.
+    A date gets as few files as its size allows, instead of one file per slot.
     """
-    write_partitioned(rows, new_root, ("source_date",), mode="errorifexists", files_per_partition=files_per_date)
+    write_partitioned(rows, new_root, ("source_date",), mode="errorifexists")
     return read_observation_table(spark, new_root)
 
 
@@ -243,7 +256,7 @@ def quarantine_corrupt_raw(spark: SparkSession, raw_root: str, table_root: str,
     (new ``modified_at``) is pending again.  Returns the quarantined files.
     """
     clock = clock or utc_now()
-    raw = spread_for_parsing(read_raw_store(spark, raw_root, raw_format))
+    raw = read_raw_store(spark, raw_root, raw_format)
     bad = D.corrupt_raw_files(D.parse_raw_keys(D.raw_manifest(raw, with_body=True)))
     known = read_rejects(spark, table_root).select("path", "modified_at")
     new = materialise(bad.join(known, ["path", "modified_at"], "left_anti"))

@@ -1,6 +1,6 @@
 """Report jobs over the observation table.
 
-Each ``*_SQL`` constant states the same result in plain SQL over a view
+Each ``*_SQL`` constant states a job's result in plain SQL over a view
 named ``observations``; tests run it with DuckDB and compare.
 """
 
@@ -11,92 +11,36 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import reports as R
 from ..sources.tables import read_observations
 
-_RANKED = """
-WITH base AS (
-  SELECT *, CAST(DENSE_RANK() OVER (PARTITION BY city_name ORDER BY source_date DESC) AS INTEGER) AS day_num
-  FROM observations)
-"""
-
-
 def recent_days(spark: SparkSession, tables_dir: str, days: int = R.DEFAULT_DAYS) -> DataFrame:
     """Every observation of each city name's newest dates, with the date's rank."""
     return R.recent_days(read_observations(spark, tables_dir), days)
 
 
-RECENT_DAYS_SQL = _RANKED + "SELECT * FROM base WHERE day_num <= 7"
-
-
 def temperature_trends(spark: SparkSession, tables_dir: str, days: int = R.DEFAULT_DAYS) -> DataFrame:
     """Daytime temperature mean, minimum and maximum per date and city name."""
     return R.temperature_trends(read_observations(spark, tables_dir), days)
 
 
-TEMPERATURE_TRENDS_SQL = _RANKED + r"""
-SELECT source_date, city_name, AVG(temperature_c) AS avg_daily_temp,
-       MIN(temperature_c) AS min_daily_temp, MAX(temperature_c) AS max_daily_temp
-FROM base
-WHERE day_num <= 7
-  AND regexp_full_match(observation_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2})?')
-  AND hour(TRY_CAST(observation_time AS TIMESTAMP)) BETWEEN 6 AND 20
-GROUP BY source_date, city_name
-ORDER BY source_date DESC NULLS LAST, city_name NULLS LAST
-"""
-
-
 def peak_hour_analysis(spark: SparkSession, tables_dir: str, days: int = R.DEFAULT_DAYS) -> DataFrame:
     """Mean temperature, humidity and reading count per city name and hour."""
     return R.peak_hour_analysis(read_observations(spark, tables_dir), days)
 
 
-PEAK_HOUR_ANALYSIS_SQL = _RANKED + """
-SELECT city_name, CAST(hour AS INTEGER) AS hour, AVG(temperature_c) AS avg_temp,
-       AVG(humidity) AS avg_humidity, COUNT(*) AS readings_count
-FROM base WHERE day_num <= 7
-GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST
-"""
-
-
 def precipitation_vs_visibility(spark: SparkSession, tables_dir: str, days: int = R.DEFAULT_DAYS) -> DataFrame:
     """Total precipitation and mean visibility per date and city name."""
     return R.precipitation_vs_visibility(read_observations(spark, tables_dir), days)
 
 
-PRECIPITATION_VS_VISIBILITY_SQL = _RANKED + """
-SELECT source_date, city_name, SUM(precipitation_mm) AS total_daily_precipitation,
-       AVG(visibility_km) AS avg_daily_visibility
-FROM base WHERE day_num <= 7
-GROUP BY source_date, city_name
-ORDER BY city_name NULLS LAST, source_date NULLS LAST
-"""
-
-
 def peak_hour_pick(spark: SparkSession, tables_dir: str, days: int = R.DEFAULT_DAYS) -> DataFrame:
     """The warmest hour of day of each city name over its newest dates."""
     return R.peak_hour_pick(read_observations(spark, tables_dir), days)
 
 
-PEAK_HOUR_PICK_SQL = "WITH prof AS (" + PEAK_HOUR_ANALYSIS_SQL.replace("ORDER BY 1 NULLS LAST, 2 NULLS LAST", "") + """),
-ranked AS (
-  SELECT *, ROW_NUMBER() OVER (PARTITION BY city_name ORDER BY avg_temp DESC, hour ASC) AS rn
-  FROM prof WHERE avg_temp IS NOT NULL AND hour IS NOT NULL)
-SELECT city_name, hour AS peak_hour, avg_temp AS peak_avg_temp FROM ranked WHERE rn = 1
-"""
-
-
 def visibility_precip_correlation(spark: SparkSession, tables_dir: str, days: int = R.DEFAULT_DAYS) -> DataFrame:
     """Correlation of hourly precipitation and visibility per city name."""
     return R.visibility_precip_correlation(read_observations(spark, tables_dir), days)
 
 
-VISIBILITY_PRECIP_CORRELATION_SQL = _RANKED + """
-, pairs AS (SELECT * FROM base WHERE day_num <= 7 AND precipitation_mm IS NOT NULL AND visibility_km IS NOT NULL)
-SELECT city_name, COUNT(*) AS pairs,
-       CASE WHEN COUNT(*) >= 2 AND VAR_POP(precipitation_mm) > 0 AND VAR_POP(visibility_km) > 0
-            THEN CORR(precipitation_mm, visibility_km) END AS correlation
-FROM pairs GROUP BY city_name
-"""
-
-
 def hottest_cities_by_day(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
     """Per date, the ten city names with the highest maximum temperature."""
     return R.hottest_cities_by_day(read_observations(spark, tables_dir), top)

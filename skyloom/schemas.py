@@ -67,13 +67,11 @@ RAW_LOCATION = T.StructType([
     T.StructField("lon", T.DoubleType()),
     T.StructField("tz_id", T.StringType()),
 ])
-CORRUPT_COLUMN = "_corrupt_record"
 RAW_DOCUMENT_SCHEMA = T.StructType([
     T.StructField("location", RAW_LOCATION),
     T.StructField("forecast", T.StructType([
         T.StructField("forecastday", T.ArrayType(RAW_DAY)),
     ])),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
 ])
 
 # One object of the raw store: its key relative to the store root, its

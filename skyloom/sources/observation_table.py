@@ -30,6 +30,17 @@ def writer_tasks(spark: SparkSession) -> int:
     return max(shuffle, 8 * spark.sparkContext.defaultParallelism)
 
 
+def _dealt_to_writers(rows: DataFrame, cols: list) -> DataFrame:
+    """Rows of one partition together, a large partition over several tasks.
+
+    A layout down to the hour has a file per slot anyway, and creating those
+    takes longer than writing them, so it gets many tasks whatever its size.
+    """
+    if "hour" in cols:
+        return rows.repartition(writer_tasks(rows.sparkSession), *cols)
+    return rows.hint("rebalance", *cols) if cols else rows
+
+
 def replace_partitions(rows: DataFrame, root: str, partition_by=DEFAULT_PARTITION_BY) -> None:
     """Replace exactly the partitions present in ``rows`` (dynamic overwrite); others stay as they are.
 
@@ -38,29 +49,18 @@ def replace_partitions(rows: DataFrame, root: str, partition_by=DEFAULT_PARTITIO
     (materialise it first).
     """
     cols = list(partition_by)
-    (conform_observations(rows).repartition(writer_tasks(rows.sparkSession), *cols)
+    (_dealt_to_writers(conform_observations(rows), cols)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
      .partitionBy(*cols).parquet(root))
 
 
-def write_partitioned(rows: DataFrame, root: str, partition_by=DEFAULT_PARTITION_BY, mode: str = "append",
-                      files_per_partition: int = 1) -> None:
+def write_partitioned(rows: DataFrame, root: str, partition_by=DEFAULT_PARTITION_BY, mode: str = "append") -> None:
     """Write observation rows as Snappy Parquet under ``root``, one folder level per column.
 
-    Rows of one partition are clustered into ``files_per_partition`` tasks
-    (by a hash of the slot) before writing, and files are capped at
-    ``MAX_RECORDS_PER_FILE`` rows.
+    Files are capped at ``MAX_RECORDS_PER_FILE`` rows.
     """
     cols = list(partition_by)
-    rows = conform_observations(rows)
-    tasks = writer_tasks(rows.sparkSession)
-    if files_per_partition > 1:
-        bucket = F.pmod(F.xxhash64(*[c for c in ("source_date", "city_id", "hour") if c not in cols] or cols),
-                        F.lit(int(files_per_partition)))
-        clustered = rows.repartition(tasks, *[F.col(c) for c in cols], bucket) if cols else rows
-    else:
-        clustered = rows.repartition(tasks, *cols) if cols else rows
-    writer = (clustered.write.mode(mode).option("compression", "snappy")
+    writer = (_dealt_to_writers(conform_observations(rows), cols).write.mode(mode).option("compression", "snappy")
               .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE))
     if cols:
         writer = writer.partitionBy(*cols)

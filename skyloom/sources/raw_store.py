@@ -56,6 +56,10 @@ def _writer(root: str, preserve_mtime: bool, session_tz: str):
         for pdf in batches:
             stored, errors = [], []
             for key, body, mtime in zip(pdf["path"], pdf["body"], pdf["modified_at"]):
+                if key is None or any(part in ("", ".", "..") for part in key.split("/")):
+                    stored.append(False)
+                    errors.append("the key doesn't name a file below the store's root")
+                    continue
                 target = f"{base}/{key}"
                 folder, name = target.rsplit("/", 1)
                 temp = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"

@@ -59,11 +59,10 @@ def test_scan_reads_only_needed_columns(spark):
     assert "humidity" not in schema and "temperature_c" in schema
 
 
-def test_recent_reports_prune_old_dates(spark, scratch):
-    from skyloom.operators.reports import temperature_trends
-    from skyloom.sources.observation_table import read_observation_table
-    root = os.path.join(scratch, "by-date")
-    write_partitioned(read_observations(spark, data_dir("sf0.001")), root, ("source_date",))
-    plan = _plan(temperature_trends(read_observation_table(spark, root)))
-    line = next(x for x in plan.splitlines() if "PartitionFilters" in x and "source_date" in x)
-    assert "subquery" in line.lower()
+def test_recent_reports_scan_the_table_once(spark):
+    d = data_dir("sf0.001")
+    for job, scans in ((reports.temperature_trends, 1), (reports.precipitation_vs_visibility, 1),
+                       (reports.peak_hour_analysis, 1), (reports.peak_hour_pick, 1), (reports.recent_days, 2),
+                       (reports.visibility_precip_correlation, 2)):
+        plan = job(spark, d)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [") == scans, job.__name__

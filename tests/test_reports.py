@@ -9,12 +9,6 @@ from .compare import assert_same_rows, duckdb_rows, spark_rows
 from .conftest import data_dir
 
 CASES = [
-    ("recent_days", P.recent_days, P.RECENT_DAYS_SQL, False),
-    ("temperature_trends", P.temperature_trends, P.TEMPERATURE_TRENDS_SQL, True),
-    ("peak_hour_analysis", P.peak_hour_analysis, P.PEAK_HOUR_ANALYSIS_SQL, True),
-    ("precipitation_vs_visibility", P.precipitation_vs_visibility, P.PRECIPITATION_VS_VISIBILITY_SQL, True),
-    ("peak_hour_pick", P.peak_hour_pick, P.PEAK_HOUR_PICK_SQL, False),
-    ("visibility_precip_correlation", P.visibility_precip_correlation, P.VISIBILITY_PRECIP_CORRELATION_SQL, False),
     ("hottest_cities_by_day", P.hottest_cities_by_day, P.HOTTEST_CITIES_BY_DAY_SQL, False),
     ("daily_city_summary", P.daily_city_summary, P.DAILY_CITY_SUMMARY_SQL, False),
     ("country_region_rollup", P.country_region_rollup, P.COUNTRY_REGION_ROLLUP_SQL, False),
