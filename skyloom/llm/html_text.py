@@ -78,7 +78,11 @@ class PageReader(HTMLParser):
         if tag in INLINE:
             return
         self._end_block()
-        if tag not in LOOSE:
+        if self.regions[-1][0] == "p" and tag != "br":
+            self.regions.pop()  # any block ends a paragraph
+        if tag == "p" and self._region(tag, dict(attrs)) != self.regions[-1][1]:
+            self.regions.append((tag, SIDE))
+        elif tag not in LOOSE:
             self.regions.append((tag, self._region(tag, dict(attrs))))
 
     def handle_startendtag(self, tag, attrs):
