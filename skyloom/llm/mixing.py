@@ -74,8 +74,9 @@ def repetition_plan(sized: DataFrame, key: str = "doc_id", seed: int = 0, **mixt
             .withColumn("_own", F.sum("size").over(Window.partitionBy("source", "_draw")))
             .groupBy("_source", "_edge")
             .agg(F.max(F.when(F.col("_upto") - F.col("_own") / 2 <= F.col("_rest"), F.col("_draw"))).alias("_last")))
-    # Without a row that fits, the repetition ends with the range before.
-    ends = last.select("_source", F.coalesce("_last", F.shiftleft("_edge", 64 - _BUCKET_BITS) - 1).alias("last_draw"))
+    # Without a row that fits, the repetition ends with the range before; before the first range there is none (null).
+    previous = F.try_subtract(F.shiftleft("_edge", 64 - _BUCKET_BITS), F.lit(1).cast("long"))
+    ends = last.select("_source", F.coalesce("_last", previous).alias("last_draw"))
     return targets.join(ends, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source", "_rest")
 
 

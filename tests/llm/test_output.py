@@ -144,3 +144,11 @@ def test_windows_repeat_history_but_not_loss(spark):
     assert [chat.unescape(w.formatted[s.start:s.end]) for w in own for s in w.loss] == [x for r, x in turns if r == "assistant"]
     assert [chat.read_turns(w.formatted) for w in windows if w.conv_id > 1] == [[("assistant", "")], [("", "x" * 9000)]]
     assert chat.format_conversations(df.limit(0), tokenizer_path()).count() == 0
+
+
+def test_a_repetition_may_end_before_its_first_range(spark):
+    # A source of one row that is too long for its rest: the draw of id 0 may lie in any range.
+    rows = [(k, s, 100) for k, s in enumerate("abcdefghijklmnopqrstuvwxyz" * 40)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long").withColumn("source", F.col("doc_id").cast("string"))
+    mixed = mixing.repetitions(sized, mixing.repetition_plan(sized, weights=(3, 1), share=0.4))
+    assert mixed.where("repetitions > 1").isEmpty() and mixed.count() == len(rows)
