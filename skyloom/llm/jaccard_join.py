@@ -19,7 +19,7 @@ from .set_trie import SimilarSets
 from .wordscan import Words, mix, text_slices
 
 #: N-grams that one bucket task counts, and sets that one tree holds.
-BUCKET_GRAMS = 6_000_000
+BUCKET_GRAMS = 4_000_000
 TREE_SETS = 2000
 
 _SECOND = np.uint64(0x8CB92BA72F3D8DD7)
