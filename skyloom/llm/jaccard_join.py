@@ -97,7 +97,7 @@ def _dealt_grams(docs: DataFrame, width: int, buckets: int) -> DataFrame:
         deal, "bucket int, keys binary, sizes binary, owners binary, low binary, high binary")
 
 
-def _shared_grams(table: pa.Table) -> pa.Table:
+def _shared_grams(table: pa.Table, parts: int) -> pa.Table:
     """Of one bucket: per set its grams that other sets have too, and how many sets have each."""
     keys, sizes, owners, grams, seen = [], [], [], [], 0
     for row in range(table.num_rows):
@@ -127,15 +127,38 @@ def _shared_grams(table: pa.Table) -> pa.Table:
     ends = np.append(first, len(owners))
     # Buckets may repeat the 48 bits that are kept; their number tells them apart.
     grams |= np.uint64(table.column("bucket")[0].as_py() & 0xFFFF) << np.uint64(48)
-    cut = lambda data, width: pa.Array.from_buffers(
-        pa.binary(), len(own), [None, pa.py_buffer((ends * width).astype(np.int32)), pa.py_buffer(data)])
-    return pa.Table.from_arrays(
-        [pa.array([keys[k].tobytes() for k in sample[own]], pa.binary()), pa.array(sizes[sample[own]].astype(np.int64)),
-         cut(grams, 8), cut(spread, 4)], ["_set", "size", "grams", "spread"])
-
-
-def _joined(parts: pa.ListScalar, kind: str) -> np.ndarray:
-    return np.concatenate([np.frombuffer(part.as_buffer(), kind) for part in parts.values])
+    counts, keys, sizes = np.diff(ends), keys[sample[own]], sizes[sample[own]]
+    # Sets go on by their key, packed again, so that rows don't multiply with the buckets.
+    part = (keys[:, 1] % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    borders = np.searchsorted(part[order], np.arange(parts + 1))
+    out = []
+    for k in np.flatnonzero(np.diff(borders)).tolist():
+        sets = order[borders[k]:borders[k + 1]]
+        rows = np.repeat(first[sets] - np.cumsum(counts[sets]) + counts[sets], counts[sets]) + np.arange(counts[sets].sum())
+        out.append((k, *(x.tobytes() for x in (keys[sets], sizes[sets], counts[sets], grams[rows], spread[rows]))))
+    return pa.Table.from_arrays([pa.array(x, pa.int32() if k == 0 else pa.binary()) for k, x in enumerate(zip(*out))]
+                                if out else [pa.array([], pa.int32())] + 5 * [pa.array([], pa.binary())],
+                                ["part", "keys", "sizes", "counts", "grams", "spread"])
+
+
+def _candidates(table: pa.Table, percent: int) -> pa.Table:
+    """Sets that share at least ``percent`` hundredths of their n-grams, from what all buckets say of them."""
+    whole = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
+    keys, back = np.unique(whole("keys", "V16").view("<u8").reshape(-1, 2), axis=0, return_inverse=True)
+    counts, back = whole("counts", np.int64), back.ravel()
+    sizes = np.zeros(len(keys), np.int64)
+    sizes[back] = whole("sizes", np.int32)
+    owner = np.repeat(back, counts)
+    kept = 100 * np.bincount(owner, minlength=len(keys)) >= percent * sizes
+    rows = np.argsort(owner, kind="stable")
+    rows = rows[kept[owner[rows]]]
+    grams, spread = whole("grams", "<u8")[rows], whole("spread", "<u4")[rows]
+    ends = np.searchsorted(owner[rows], np.flatnonzero(kept), "right").tolist()
+    spans = list(zip([0, *ends], ends))
+    return pa.table({"_set": pa.array([key.tobytes() for key in keys[kept]], pa.binary()), "size": pa.array(sizes[kept]),
+                     "grams": pa.array([grams[a:b].tobytes() for a, b in spans], pa.binary()),
+                     "spread": pa.array([spread[a:b].tobytes() for a, b in spans], pa.binary())})
 
 
 def _rarest(percent: int):
@@ -144,7 +167,7 @@ def _rarest(percent: int):
         for batch in batches:
             sets, grams = [], []
             for key, size, own, spread in zip(*(batch.column(k) for k in range(4))):
-                own, spread = _joined(own, "<i8"), _joined(spread, "<u4")
+                own, spread = np.frombuffer(own.as_buffer(), "<i8"), np.frombuffer(spread.as_buffer(), "<u4")
                 least = -(-percent * size.as_py() // 100)
                 kept = own[np.lexsort((own, spread))][:max(0, len(own) - least + 1)]
                 grams.append(kept)
@@ -157,7 +180,7 @@ def _rarest(percent: int):
 def _group_sets(percent: int):
     def group(table: pa.Table) -> pa.Table:
         keys = table.column("_set").to_pylist()
-        grams = [_joined(x, "<u8") for x in table.column("grams")]
+        grams = [np.frombuffer(x.as_buffer(), "<u8") for x in table.column("grams")]
         first = SimilarSets(percent).group(grams, table.column("size").to_pylist())
         return pa.Table.from_pydict({"a": pa.array(keys, pa.binary()), "b": pa.array([keys[k] for k in first], pa.binary())})
     return group
@@ -165,13 +188,12 @@ def _group_sets(percent: int):
 
 def similar_sets(docs: DataFrame, n_grams: int, width: int, percent: int) -> DataFrame:
     """``node, component`` of the distinct n-gram sets that are linked to others, as :func:`text_sets` names them."""
-    buckets = max(1, -(-n_grams // BUCKET_GRAMS))
-    shared = _dealt_grams(docs, width, max(buckets, docs.sparkSession.sparkContext.defaultParallelism)).groupBy(
-        "bucket").applyInArrow(_shared_grams, "_set binary, size long, grams binary, spread binary")
-    # A set is linked only if it shares at least ``percent`` of its n-grams.
-    candidates = materialise(shared.groupBy("_set", "size").agg(
-        F.sum(F.octet_length("grams") / 8).alias("n"), F.collect_list(F.struct("grams", "spread")).alias("parts"))
-        .where(100 * F.col("n") >= percent * F.col("size")).select("_set", "size", "parts.grams", "parts.spread"))
+    buckets = max(-(-n_grams // BUCKET_GRAMS), docs.sparkSession.sparkContext.defaultParallelism)
+    shared = _dealt_grams(docs, width, buckets).groupBy("bucket").applyInArrow(
+        lambda table: _shared_grams(table, buckets),
+        "part int, keys binary, sizes binary, counts binary, grams binary, spread binary")
+    candidates = materialise(shared.groupBy("part").applyInArrow(
+        lambda table: _candidates(table, percent), "_set binary, size long, grams binary, spread binary"))
 
     rare = candidates.mapInArrow(_rarest(percent), "_set binary, gram long")
     heads = rare.groupBy("gram").agg(F.min("_set").alias("b"), F.count("*").alias("n")).where("n > 1")

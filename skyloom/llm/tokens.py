@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 from .wordscan import LOWER, Words, hash_ranges
 
 WORD_BPE = "word_bpe_49k.json"
-KEPT_PIECES = 3_000_000
-NEAR_BITS = 21
+KEPT_PIECES = 800_000
+NEAR_BITS = 20
 _JOINED = 400
 
 _LETTER, _MARK, _OTHER = 1, 2, 4

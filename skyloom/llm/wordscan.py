@@ -33,6 +33,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         last = max(first + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
         yield first, texts.slice(first, last - first)
         first = last
+    pa.default_memory_pool().release_unused()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
