@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import is_strict_date
-from ..functions.keys import raw_object_key
+from ..functions.dates import is_strict_date, normalised_date
+from ..functions.keys import city_slug
+from ..schemas import DATA_COLUMNS
+from .load import is_complete_object
 
 ATTEMPT_KEY = ["request_id", "job_pos", "city_pos"]
 MAX_JOBS_PER_REQUEST = 24
@@ -43,6 +45,51 @@ def fetch_failure_breakdown(attempts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("failures"), F.count_distinct("request_id").alias("requests"))
 
 
+def redundant_api_calls(attempts: DataFrame) -> DataFrame:
+    """Per UTC day: calls to the service, and how many failed or asked for a slot already fetched.
+
+    Exact repeats of a log line are one call.  A call is redundant when an
+    earlier call of its slot succeeded, under whatever spelling of the place
+    and for whatever request.  ``wasted`` counts calls that failed, were
+    redundant or both.
+    """
+    calls = attempts.distinct().select(
+        F.struct("source_date", "hour", city_slug(F.col("query_name")).alias("city_id")).alias("slot"), "attempted_at",
+        _ok(F.col("status"), F.col("error")).alias("ok"))
+    fetched = calls.where("ok").groupBy("slot").agg(F.min("attempted_at").alias("_fetched"))
+    again = F.coalesce(F.col("attempted_at") > F.col("_fetched"), F.lit(False))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("attempted_at") / 86400).cast("int"))
+    return (calls.where(F.col("attempted_at").isNotNull()).join(fetched, "slot", "left").groupBy(day.alias("call_date"))
+            .agg(F.count("*").alias("calls"), F.count_if(~F.col("ok")).alias("failed"), F.count_if(again).alias("redundant"),
+                 F.count_if(~F.col("ok") | again).alias("wasted")))
+
+
+def trace_requested_slots(attempts: DataFrame, documents: DataFrame, obs: DataFrame) -> DataFrame:
+    """How far each requested slot came: ``source_date, city_id, hour, attempts, stage``.
+
+    ``documents`` holds keyed raw files with their bodies.  The stage is the
+    first that applies: loaded, blank (loaded without any value), pending (a
+    readable document waits), corrupt (only unreadable ones), missing (fetched,
+    but not stored) or failed.  Each table is reduced to its slots before the
+    three meet in one grouping.
+    """
+    day = F.coalesce(normalised_date(F.col("source_date")), F.col("source_date")).alias("source_date")
+    slot = ["source_date", "city_id", "hour"]
+    asked = (attempts.distinct().select(day, city_slug(F.col("query_name")).alias("city_id"), "hour",
+                                        _ok(F.col("status"), F.col("error")).alias("ok"))
+             .groupBy(*slot).agg(F.count("*").alias("attempts"), F.bool_or("ok").alias("fetched")))
+    loaded = (obs.select(day, "city_id", "hour", F.expr(f"coalesce({', '.join(f'string({c})' for c in DATA_COLUMNS)}) is not null").alias("ok"))
+              .groupBy(*slot).agg(F.bool_or("ok").alias("filled")))
+    stored = (documents.select(*slot, F.coalesce(is_complete_object(F.col("body")), F.lit(False)).alias("ok"))
+              .groupBy(*slot).agg(F.bool_or("ok").alias("readable")))
+    found = (asked.unionByName(loaded, True).unionByName(stored, True).groupBy(*slot)
+             .agg(*[F.max(c).alias(c) for c in ("attempts", "fetched", "filled", "readable")]))
+    stage = (F.when(F.col("filled"), "loaded").when(F.col("filled").isNotNull(), "blank")
+             .when(F.col("readable"), "pending").when(F.col("readable").isNotNull(), "corrupt")
+             .when(F.col("fetched"), "missing").otherwise("failed"))
+    return found.where(F.col("attempts").isNotNull()).select(*slot, "attempts", stage.alias("stage"))
+
+
 def batch_slot_requests(slots: DataFrame, size: int = MAX_JOBS_PER_REQUEST) -> DataFrame:
     """Pack ``(source_date, hour)`` slots into jobs-shaped request payloads.
 
@@ -71,15 +118,19 @@ def reingest_failed_fetches(attempts: DataFrame) -> DataFrame:
 def missing_slots(raw_paths: DataFrame, list_locations: DataFrame, from_date, to_date) -> DataFrame:
     """``(source_date, hour)`` slots of the range lacking a raw key for some location.
 
-    The grid of expected keys (dates x 24 hours x the list's city ids) is
-    built by exploding sequences from the list's rows, then anti-joined
-    with the store's paths.
+    The stored keys of the list's city ids are counted per slot, and a slot
+    with fewer keys than the list has ids lacks some.  Only the slots
+    themselves, 24 a day, are ever listed.
     """
+    part = lambda k: F.regexp_extract("path", r"(?s)^historical/dt=([^/]+)/(.+)_([0-9]{2})\.json$", k)
+    ids = list_locations.select("city_id").distinct()
+    stored = (raw_paths.select(part(1).alias("source_date"), part(2).alias("city_id"), part(3).try_cast("int").alias("hour"))
+              .join(ids, "city_id", "left_semi")
+              .groupBy("source_date", "hour").agg(F.count_distinct("city_id").alias("_stored")))
     days = F.sequence(F.to_date(from_date), F.to_date(to_date), F.expr("INTERVAL 1 DAY"))
-    grid = (list_locations.select("city_id").distinct()
-            .select("city_id", F.explode(days).alias("_d"))
-            .select("city_id", F.date_format("_d", "yyyy-MM-dd").alias("source_date"),
-                    F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-            .withColumn("path", raw_object_key(F.col("source_date"), F.col("city_id"), F.col("hour"))))
-    missing = grid.join(raw_paths.select("path"), "path", "left_anti")
-    return missing.select("source_date", "hour").distinct()
+    slots = (ids.agg(F.count("*").alias("_ids")).where("_ids > 0")
+             .select("_ids", F.explode(days).alias("_d"))
+             .select("_ids", F.date_format("_d", "yyyy-MM-dd").alias("source_date"),
+                     F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")))
+    return (slots.join(stored, ["source_date", "hour"], "left")
+            .where(F.coalesce("_stored", F.lit(0)) < F.col("_ids")).select("source_date", "hour"))

@@ -49,7 +49,23 @@ def _rank_pairs(pairs: DataFrame, days: int) -> DataFrame:
             .filter(F.col("day_num") <= F.lit(max(int(days), 0))))
 
 
-def temperature_trends(obs: DataFrame, days: int = DEFAULT_DAYS, hours: tuple = DAYTIME_HOURS) -> DataFrame:
+def country_hourly_weather(obs: DataFrame) -> DataFrame:
+    """Weather per country and UTC hour, each place counting once.
+
+    A place is a (country, region, city name); its loads and city ids are
+    averaged first, so repeated loads change nothing.
+    """
+    epoch = F.col("timestamp_epoch")
+    rows = obs.where(F.col("country").isNotNull() & F.col("city_name").isNotNull() & epoch.isNotNull())
+    places = rows.groupBy("country", "region", "city_name",
+                          F.timestamp_seconds(epoch - F.pmod(epoch, F.lit(3600))).alias("instant")).agg(
+        F.avg("temperature_c").alias("_temp"), F.avg("precipitation_mm").alias("_wet"))
+    return places.groupBy("country", "instant").agg(
+        F.count("*").alias("places"), F.avg("_temp").alias("avg_temp"), F.min("_temp").alias("min_temp"),
+        F.max("_temp").alias("max_temp"), F.count_if(F.col("_wet") > 0).alias("wet_places"))
+
+
+def temperature_trends(obs: DataFrame,days: int = DEFAULT_DAYS, hours: tuple = DAYTIME_HOURS) -> DataFrame:
     """Daytime mean, minimum and maximum temperature per date and city name.
 
     Dates are ranked before the daytime filter, so a night-only date uses a

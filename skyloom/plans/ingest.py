@@ -13,9 +13,10 @@ from ..functions.dates import STRICT_DATE_PATTERN, parse_lenient_date
 from ..functions.keys import date_folder, raw_object_key
 from ..operators import acquire as A
 from ..operators import ingest_log as L
+from ..operators.discover import parse_raw_keys, raw_manifest
 from ..operators.fetch import fetch_documents, succeeded
 from ..sources.raw_store import write_raw_objects
-from ..sources.tables import read_raw_objects, read_table
+from ..sources.tables import read_observations, read_raw_objects, read_table
 from .sqltext import strict_date_ok
 
 
@@ -99,6 +100,18 @@ GROUP BY query_name, status
 """
 
 
+def redundant_api_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls per day that failed or asked for a slot already fetched."""
+    return L.redundant_api_calls(read_table(spark, tables_dir, "fetch_attempts"))
+
+
+def trace_requested_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every requested slot came on its way into the observation table."""
+    documents = parse_raw_keys(raw_manifest(read_raw_objects(spark, tables_dir), with_body=True))
+    return L.trace_requested_slots(read_table(spark, tables_dir, "fetch_attempts"), documents,
+                                   read_observations(spark, tables_dir))
+
+
 def reingest_failed_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retry requests, at most 24 jobs each, for slots whose fetches never succeeded."""
     return L.reingest_failed_fetches(read_table(spark, tables_dir, "fetch_attempts"))

@@ -190,10 +190,13 @@ def reload_changed_slots(spark: SparkSession, raw_root: str, table_root: str, cl
     latest = (table.filter(day.isNotNull() & F.col("hour").isNotNull())
               .groupBy(day.alias("source_date"), "city_id", "hour")
               .agg(F.max("processing_time").alias("_latest")))
-    raw = read_raw_store(spark, raw_root, raw_format)
-    keys = D.parse_raw_keys(D.raw_manifest(raw, with_body=True))
-    changed = keys.join(latest, SLOT_COLUMNS).filter(F.col("modified_at") > F.col("_latest"))
-    new_rows = materialise(stamp_observations(flatten_observations(changed), clock))
+    listing = D.parse_raw_keys(D.raw_manifest(_raw_listing(spark, raw_root, raw_format)))
+    changed = materialise(listing.join(latest, SLOT_COLUMNS).filter(F.col("modified_at") > F.col("_latest"))
+                          .select("path", "modified_at").distinct())
+    folders = [r.dt for r in changed.select(date_folder(F.col("path")).alias("dt")).distinct().collect()]
+    bodies = read_raw_store(spark, raw_root, raw_format, folders).join(changed, ["path", "modified_at"], "left_semi")
+    documents = D.parse_raw_keys(D.raw_manifest(bodies, with_body=True))
+    new_rows = materialise(stamp_observations(flatten_observations(documents), clock))
     if new_rows.isEmpty():
         return new_rows
 

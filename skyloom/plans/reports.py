@@ -68,6 +68,22 @@ FROM observations GROUP BY city_id, source_date
 """
 
 
+def country_hourly_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather per country and UTC hour, each place counting once."""
+    return R.country_hourly_weather(read_observations(spark, tables_dir))
+
+
+COUNTRY_HOURLY_WEATHER_SQL = """
+WITH p AS (SELECT country, region, city_name, to_timestamp(CAST(floor(timestamp_epoch / 3600) * 3600 AS BIGINT)) AS instant,
+                  AVG(temperature_c) AS t, AVG(precipitation_mm) AS wet
+           FROM observations WHERE country IS NOT NULL AND city_name IS NOT NULL AND timestamp_epoch IS NOT NULL
+           GROUP BY 1, 2, 3, 4)
+SELECT country, instant, COUNT(*) AS places, AVG(t) AS avg_temp, MIN(t) AS min_temp, MAX(t) AS max_temp,
+       COUNT(*) FILTER (WHERE wet > 0) AS wet_places
+FROM p GROUP BY country, instant
+"""
+
+
 def country_region_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean temperature and row counts with subtotals and a grand total."""
     return R.country_region_rollup(read_observations(spark, tables_dir))
