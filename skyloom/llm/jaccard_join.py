@@ -8,6 +8,8 @@ n-grams form clusters, and a prefix tree groups each cluster's sets.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from ..session import materialise
 from .components import connected_components
 from .set_trie import SimilarSets
-from .wordscan import Words, mix, text_slices
+from .wordscan import Words, give_back_memory, mix, text_slices
 
 #: N-grams that one bucket task counts, and sets that one tree holds.
 BUCKET_GRAMS = 4_000_000
@@ -161,6 +163,15 @@ def _candidates(table: pa.Table, percent: int) -> pa.Table:
                      "spread": pa.array([spread[a:b].tobytes() for a, b in spans], pa.binary())})
 
 
+def _leanly(function: Callable[[pa.Table, int], pa.Table], setting: int) -> Callable[[pa.Table], pa.Table]:
+    """The function of one group, with the memory it worked in returned after each."""
+    def call(table: pa.Table) -> pa.Table:
+        out = function(table, setting)
+        give_back_memory()
+        return out
+    return call
+
+
 def _rarest(percent: int):
     """Per set the n-grams of which a partner must have one: the rarest ones, beyond what it may lack."""
     def rarest(batches):
@@ -190,10 +201,10 @@ def similar_sets(docs: DataFrame, n_grams: int, width: int, percent: int) -> Dat
     """``node, component`` of the distinct n-gram sets that are linked to others, as :func:`text_sets` names them."""
     buckets = max(-(-n_grams // BUCKET_GRAMS), docs.sparkSession.sparkContext.defaultParallelism)
     shared = _dealt_grams(docs, width, buckets).groupBy("bucket").applyInArrow(
-        lambda table: _shared_grams(table, buckets),
+        _leanly(_shared_grams, buckets),
         "part int, keys binary, sizes binary, counts binary, grams binary, spread binary")
     candidates = materialise(shared.groupBy("part").applyInArrow(
-        lambda table: _candidates(table, percent), "_set binary, size long, grams binary, spread binary"))
+        _leanly(_candidates, percent), "_set binary, size long, grams binary, spread binary"))
 
     rare = candidates.mapInArrow(_rarest(percent), "_set binary, gram long")
     heads = rare.groupBy("gram").agg(F.min("_set").alias("b"), F.count("*").alias("n")).where("n > 1")

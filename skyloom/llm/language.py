@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .wordscan import give_back_memory
+
 #: N-grams kept per language and compared per text, most frequent first.
 PROFILE = 400
 UNKNOWN = "und"
@@ -121,6 +123,7 @@ def identify_languages(docs: DataFrame, profiles: dict[str, list[int]], *kept: C
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:len(names)], pa.array([x for x, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())],
                 [*names, "lang_pred", "score"])
+            give_back_memory()
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:len(names)])
     return rows.mapInArrow(identify, f"{schema}, lang_pred string, score double")

@@ -5,6 +5,7 @@ A word is a run of bytes other than the six ASCII white-space characters.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 from collections.abc import Iterator
 
@@ -23,6 +24,17 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    Python workers live on after a task, and all of an executor's workers share its memory.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     """``(first row, rows)`` slices holding about ``SLICE_BYTES`` of text each; nulls become empty."""
     texts = pc.fill_null(texts, "")
@@ -33,7 +45,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         last = max(first + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
         yield first, texts.slice(first, last - first)
         first = last
-    pa.default_memory_pool().release_unused()
+    give_back_memory()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
