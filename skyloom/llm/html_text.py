@@ -21,7 +21,9 @@ INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd
 #: Elements that may stay open or have no end tag; they never hold a region.
 LOOSE = INLINE | frozenset("area base br col colgroup dd dt embed hr input li link meta option p param source tbody td "
                            "tfoot th thead tr track".split())
-UNSEEN = frozenset("head script style noscript template iframe object svg canvas audio video math".split())
+UNSEEN = frozenset("head title script style noscript template iframe object svg canvas audio video math".split())
+#: What may stand in a head; anything else starts the body, since ``</head>`` may be left out.
+IN_HEAD = frozenset("html head title base basefont bgsound link meta noframes noscript script style template".split())
 AROUND = frozenset("nav footer aside form button select textarea dialog menu".split())
 AROUND_ROLES = frozenset("navigation complementary contentinfo search dialog alert alertdialog menu menubar".split())
 AROUND_NAMES = frozenset(
@@ -74,7 +76,14 @@ class PageReader(HTMLParser):
             return ARTICLE
         return now
 
+    def _end_head(self) -> None:
+        if self.regions[-1][0] == "head":
+            self._end_block()
+            self.regions.pop()
+
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in INLINE:
             return
         self._end_block()
@@ -87,7 +96,7 @@ class PageReader(HTMLParser):
 
     def handle_startendtag(self, tag, attrs):
         # The closing slash means nothing in HTML, except in drawings and formulas, which are unseen anyway.
-        if self.regions[-1][1] is not None:
+        if self.regions[-1][1] is not None or self.regions[-1][0] == "head":
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
@@ -100,6 +109,8 @@ class PageReader(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if not data.isspace():
+            self._end_head()
         self.parts.append(data)
 
     def updatepos(self, i, j):

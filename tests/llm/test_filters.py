@@ -141,6 +141,13 @@ def test_page_texts(spark):
                      "http://y.org/g": "<", None: "plain"}
 
 
+@pytest.mark.parametrize("start", ["<body>", "<article>", "<b>", "<img/>", "<div/>", ""])
+def test_a_head_without_end_tag_ends_where_the_body_starts(start):
+    # Made up for the test.
+    page = html_text.PageReader(f"<html><head>\n<title>T</title><meta charset=utf-8><style>p {{}}</style>\n{start}told<p>whole</p>")
+    assert " ".join(text for _, text in page.blocks) == "told whole"
+
+
 def test_pipeline_stages_take_odd_and_empty_tables(spark, documents, scratch):
     labels = spark.createDataFrame([(k, 1, 0) for k in range(9)], "doc_id long, quality int, toxic int")
     labels.write.parquet(f"{scratch}/labels.parquet")
