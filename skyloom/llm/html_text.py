@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -31,21 +32,46 @@ AROUND_NAMES = frozenset(
     "cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices outbrain pagination popup "
     "promo promotion related share sharing sidebar signup skip social sponsor sponsored subscribe subscription taboola "
     "toolbar widget widgets".split())
+#: Names of boxes that list articles of their own.
+LIST_NAMES = frozenset("comment comments disqus outbrain promo promotion related sponsor sponsored taboola".split())
 #: Page headers go; the header of an article holds its title.
 HEADER = "header"
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+#: Classes that say what a page has or an article is about, not what the element is.
+_STATES = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S+")
+_TOPICS = re.compile(r"(?<!\S)(?:category|tag)[-_]\S+")
 
 ARTICLE, OPEN, SIDE = 2, 1, 0
+#: Side text only by a class or id.
+NAMED, LISTED = -1, -2
+
+
+@dataclass
+class NamedArticle:
+    """An article that is side text only by a class or id, its own or one around it."""
+
+    kind: int
+    #: Numbers of the elements around it, and its own.
+    around: frozenset[int]
+    number: int
+    looks: str | None
+    length: int = 0
 
 
 class PageReader(HTMLParser):
-    """Splits a page into blocks of text, each in an article, beside the content, or open (neither)."""
+    """Splits a page into blocks of text, each in an article, beside the content, or open (neither).
 
-    def __init__(self, page: str):
+    Elements whose numbers are in ``plain`` are judged without their class and id.
+    """
+
+    def __init__(self, page: str, plain: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[int, str]] = []
         self.parts: list[str] = []
-        self.regions: list[tuple[str, int | None]] = [("", OPEN)]
+        #: Tag, kind, number and named article of each open element.
+        self.regions: list[tuple[str, int | None, int, NamedArticle | None]] = [("", OPEN, 0, None)]
+        self.plain, self.number = plain, 0
+        self.named: list[NamedArticle] = []
         self.kinds = {"main": False, "article": False}
         self.feed(page)
         self.close()
@@ -53,24 +79,49 @@ class PageReader(HTMLParser):
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
-        kind = self.regions[-1][1]
+        _, kind, _, article = self.regions[-1]
         if text and kind is not None:
-            self.blocks.append((kind, text))
+            self.blocks.append((max(kind, SIDE), text))
+            if article and kind == article.kind:
+                article.length += len(text)
         self.parts = []
 
+    @staticmethod
+    def _names(tag: str, attrs: dict[str, str | None]) -> set[str]:
+        """The words of an element's class and id, in lower case."""
+        given = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
+        names = {x.lower() for x in _NAME_PARTS.findall(given)}
+        if HEADER in names or names & AROUND_NAMES:
+            given = _STATES.sub("", given)
+            names = {x.lower() for x in _NAME_PARTS.findall(_TOPICS.sub("", given) if tag == "article" else given)}
+        return names
+
+    def _open(self, tag: str, attrs: dict[str, str | None]) -> None:
+        kind, article = self._region(tag, attrs), self.regions[-1][3]
+        marks = (tag, (attrs.get("role") or "").lower())
+        if kind in (NAMED, LISTED) and ("article" in marks or "main" in marks) and not (article and article.looks is not None):
+            around = frozenset(number for _, _, number, _ in self.regions)
+            article = NamedArticle(kind, around, self.number, (attrs.get("class") or "") if "article" in marks else None)
+            self.named.append(article)
+        self.regions.append((tag, kind, self.number, article))
+
     def _region(self, tag: str, attrs: dict[str, str | None]) -> int | None:
         now = self.regions[-1][1]
         if now is None or tag in UNSEEN:
             return None
         role = (attrs.get("role") or "").lower()
-        names = {x.lower() for x in _NAME_PARTS.findall(f"{attrs.get('class') or ''} {attrs.get('id') or ''}")}
+        names = set() if self.number in self.plain else self._names(tag, attrs)
         hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true"
         if now == SIDE or tag in AROUND or role in AROUND_ROLES or hidden:
             return SIDE
-        if tag not in ("html", "body", "main") and names & AROUND_NAMES:
-            return SIDE
-        if now != ARTICLE and (tag == HEADER or role == "banner" or tag == "div" and HEADER in names):
+        if now != ARTICLE and (tag == HEADER or role == "banner") and now not in (NAMED, LISTED):
             return SIDE
+        if tag not in ("html", "body", "main") and names & AROUND_NAMES:
+            return LISTED if now == LISTED or names & LIST_NAMES else NAMED
+        if now in (NAMED, LISTED):
+            return now
+        if now != ARTICLE and tag == "div" and HEADER in names:
+            return NAMED
         if tag == "article" or tag == "main" or role in ("main", "article"):
             self.kinds["article" if "article" in (tag, role) else "main"] = True
             return ARTICLE
@@ -86,13 +137,14 @@ class PageReader(HTMLParser):
             self._end_head()
         if tag in INLINE:
             return
+        self.number += 1
         self._end_block()
         if self.regions[-1][0] == "p" and tag != "br":
             self.regions.pop()  # any block ends a paragraph
         if tag == "p" and self._region(tag, dict(attrs)) != self.regions[-1][1]:
-            self.regions.append((tag, SIDE))
+            self.regions.append((tag, SIDE, self.number, None))
         elif tag not in LOOSE:
-            self.regions.append((tag, self._region(tag, dict(attrs))))
+            self._open(tag, dict(attrs))
 
     def handle_startendtag(self, tag, attrs):
         # The closing slash means nothing in HTML, except in drawings and formulas, which are unseen anyway.
@@ -125,6 +177,24 @@ def article_text(reader: PageReader) -> str | None:
     return " ".join(text for kind, text in reader.blocks if kind == ARTICLE)
 
 
+def read_page(page: str) -> PageReader:
+    """Read a page, and once more if a class or id made side text of the article that is its content.
+
+    That is an article longer than all text the page has otherwise.  One in a
+    list of comments or of other articles counts only on pages without other text.
+    """
+    reader = PageReader(page)
+    if reader.named:
+        text = article_text(reader)
+        kept = sum(len(x) for kind, x in reader.blocks if kind == OPEN) if text is None else len(text)
+        found = max((x for x in reader.named if x.length > kept and (not kept or x.kind == NAMED)),
+                    key=lambda x: (x.kind, x.length), default=None)
+        if found:
+            alike = {x.number for x in reader.named if (x.kind, x.around, x.looks) == (found.kind, found.around, found.looks)}
+            return PageReader(page, found.around | alike)
+    return reader
+
+
 def _streams(pages: DataFrame) -> DataFrame:
     """Per page its blocks outside a marked article: ``_page, _host, _marked, _open, _block``."""
     rows = pages.select(F.xxhash64("html").alias("_page"), F.lower(F.regexp_extract("url", r"^\w+://(?:[^/@]*@)?([^/:?#]*)", 1)
@@ -132,7 +202,7 @@ def _streams(pages: DataFrame) -> DataFrame:
 
     def read(batches):
         for batch in batches:
-            found = [PageReader(page.as_py() or "") for page in batch.column(2)]
+            found = [read_page(page.as_py() or "") for page in batch.column(2)]
             marked = [article_text(x) is not None for x in found]
             around = [[(kind == OPEN, text) for kind, text in x.blocks if kind != ARTICLE] for x in found]
             yield pa.RecordBatch.from_arrays(
@@ -218,7 +288,7 @@ def extract_text(pages: DataFrame, shortest_run: int = SHORTEST_RUN) -> DataFram
 
     def read(batches):
         for batch in batches:
-            texts = [article_text(PageReader(page.as_py() or "")) for page in batch.column(2)]
+            texts = [article_text(read_page(page.as_py() or "")) for page in batch.column(2)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], batch.column(3), pa.array(texts, pa.string())],
                                              ["page_id", "url", "_page", "text"])
 

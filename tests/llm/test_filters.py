@@ -148,6 +148,21 @@ def test_a_head_without_end_tag_ends_where_the_body_starts(start):
     assert " ".join(text for _, text in page.blocks) == "told whole"
 
 
+@pytest.mark.parametrize("page,expected", [
+    ('<div class="page has-sidebar"><nav>Home</nav><article>told whole</article></div>', "told whole"),
+    ('<article class="post category-social">first</article><article class="post">second</article>', "first second"),
+    ('<h1>Site</h1><div id="sidebar-layout"><article>told whole</article><p>more</p></div>', "told whole"),
+    ('<div class="widget-page"><article class="social">first story</article><article class="social">second</article></div>', "first story second"),
+    ('<div class="widget-page"><main><p>told</p><div class="comments">me too</div></main></div>', "told"),
+    ('<div class="related-layout"><article>told whole</article></div>', "told whole"),
+    ('<p>Story</p><section id="comments"><article>a much longer answer</article></section>', None),
+    ('<article>Story</article><div class="sidebar"><article>More</article></div>', "Story"),
+    ('<p>Story</p><aside class="social"><article>a much longer advert</article></aside>', None)])
+def test_a_class_does_not_hide_the_article(page, expected):
+    # Made up for the test.
+    assert html_text.article_text(html_text.read_page(page)) == expected
+
+
 def test_pipeline_stages_take_odd_and_empty_tables(spark, documents, scratch):
     labels = spark.createDataFrame([(k, 1, 0) for k in range(9)], "doc_id long, quality int, toxic int")
     labels.write.parquet(f"{scratch}/labels.parquet")
