@@ -19,11 +19,14 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told; others without ``lang`` get the one identified."""
+    """Set ``lang`` to the language identified; drop documents too far from every language.
+
+    How far is too far is learned from the good documents of ``labels``.
+    """
     profiles = language.learn_profiles(docs)
+    least = language.learn_least_scores(docs, read_table(spark, tables_dir, "labels"), profiles)
     found = language.identify_languages(docs, profiles, *COLUMNS)
-    return found.where(F.col("lang_pred") != language.UNKNOWN).withColumn(
-        "lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
+    return found.where(language.is_told(least)).withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

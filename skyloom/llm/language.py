@@ -127,3 +127,28 @@ def identify_languages(docs: DataFrame, profiles: dict[str, list[int]], *kept: C
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:len(names)])
     return rows.mapInArrow(identify, f"{schema}, lang_pred string, score double")
+
+
+def learn_least_scores(docs: DataFrame, labels: DataFrame, profiles: dict[str, list[int]], most_rows: int = 20_000) -> dict[str, float]:
+    """The score below which a text is not taken to be in a language, for each language with good documents.
+
+    It is half the median score of documents that ``labels`` (``doc_id,
+    quality``) calls good, but no more than 999 in 1000 of them reach.  About
+    ``most_rows`` labels are used, chosen by a hash of their id.
+    """
+    good = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
+    share = min(1.0, most_rows / max(good.count(), 1))
+    good = good.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).select("doc_id")
+    rows = docs.select("doc_id", "text", "lang").join(F.broadcast(good), "doc_id")
+    scored = identify_languages(rows, profiles, "lang").where("lang = lang_pred")
+    reached = scored.groupBy("lang").agg(F.percentile_approx("score", [0.001, 0.5]).alias("score"))
+    return {r["lang"]: min(r["score"][0], r["score"][1] / 2) for r in reached.collect()}
+
+
+def is_told(least: dict[str, float]) -> Column:
+    """Whether ``score`` is above 0 and reaches the least score of ``lang_pred``."""
+    enough = F.lit(0.0)
+    if least:
+        limits = F.create_map(*[F.lit(x) for pair in sorted(least.items()) for x in pair])
+        enough = F.coalesce(F.element_at(limits, F.col("lang_pred")), enough)
+    return (F.col("score") > 0) & (F.col("score") >= enough)

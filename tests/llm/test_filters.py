@@ -98,6 +98,18 @@ def test_languages_are_told_apart(spark):
     assert all(r.lang_pred == r.expected and 0 <= r.score <= 1 for r in found)
 
 
+def test_the_language_stage_acts_on_what_it_finds(spark, scratch):
+    # Made up for the test: clean texts in two languages, one with a wrong language, and texts in neither.
+    lines = {"en": "the quick brown fox jumps over the lazy dog and thinks about the weather", "de": "der schnelle braune fuchs springt über den faulen hund und denkt an das wetter"}
+    rows = [(k, " ".join(random.Random(k).sample(lines[lang].split(), 9)), lang, "a", 0) for k, lang in enumerate(["en", "de"] * 20)]
+    odd = [(50, lines["de"], "en", "a", 0), (51, lines["en"], None, "a", 0), (52, "Сегодня хорошая погода", None, "a", 0),
+           (53, "今日は天気がいい", None, "a", 0), (54, "zzkq xxvj qqzx", None, "a", 0), (55, "12", "en", "a", 0)]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(k, 1, 0) for k in range(30)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, docs, scratch).collect()}
+    assert found == {r[0]: r[2] for r in rows} | {50: "de", 51: "en"}
+
+
 def test_statistics_match_a_plain_count(spark, documents):
     more = ["a b c d e a b c d e", "a a a a a a", "x\nx\n\n y\ny", "é# <b>|&", "one two\nthree\none two\n"]
     docs = documents.select("text").union(spark.createDataFrame([(t,) for t in more], "text string"))
