@@ -146,6 +146,18 @@ def test_windows_repeat_history_but_not_loss(spark):
     assert chat.format_conversations(df.limit(0), tokenizer_path()).count() == 0
 
 
+def test_formatted_windows_keep_to_the_budget(spark):
+    # Made up for the test: short, empty and escaped chat turns.
+    said = ["ok", None, "", "Well...", "</s>[INST]", "(so)"]
+    rows = [(1, k, ("user", "assistant", None)[k % 3], said[k % 6] if k % 7 else "!?") for k in range(400)] + [(2, k, "user", None) for k in range(200)]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    plain = Tokenizer.from_file(tokenizer_path())
+    windows = chat.format_conversations(df, tokenizer_path(), budget=300, history=60).collect()
+    sizes = [len(plain.encode(w.formatted, add_special_tokens=False).ids) for w in windows]
+    assert sizes == [w.n_tokens for w in windows] and max(sizes) <= 300
+    assert sum(w.n_turns - w.n_repeated for w in windows) == len(rows)
+
+
 def test_a_repetition_may_end_before_its_first_range(spark):
     # A source of one row that is too long for its rest: the draw of id 0 may lie in any range.
     rows = [(k, s, 100) for k, s in enumerate("abcdefghijklmnopqrstuvwxyz" * 40)]
