@@ -48,17 +48,18 @@ def top_ngrams(text: str) -> np.ndarray:
 def learn_profiles(labelled: DataFrame, per_language: int = 2000) -> dict[str, list[int]]:
     """Ranked n-grams of each ``lang`` from ``text``; rows without either teach nothing.
 
-    About ``per_language`` texts of each language are read, chosen by a hash of
-    the text.  Their n-grams are counted by Spark; only the profiles, of bounded
+    About ``per_language`` different texts of each language are read, chosen by
+    a hash of the text; copies count once.  Their n-grams are counted by Spark; only the profiles, of bounded
     size, come back.
     """
     labelled = labelled.select("text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").agg(
+        F.count_distinct(F.xxhash64("text")).alias("count")).collect()}
     if not sizes:
         return {}
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = labelled.where(draw < F.element_at(share, F.col("lang")))
+    sample = labelled.where(draw < F.element_at(share, F.col("lang"))).dropDuplicates(["lang", "text"])
 
     def count(batches):
         for batch in batches:

@@ -98,6 +98,15 @@ def test_languages_are_told_apart(spark):
     assert all(r.lang_pred == r.expected and 0 <= r.score <= 1 for r in found)
 
 
+def test_copies_of_a_text_teach_a_language_once(spark):
+    # Made up for the test: few texts with many copies.
+    texts = {"en": ["the cat sat", "a dog ran", "birds fly"], "de": ["die katze", "ein hund"], "fr": ["le chat"]}
+    once = [(lang, text) for lang, own in texts.items() for text in own]
+    often = [row for k, row in enumerate(once) for _ in range(20 + 50 * k)]
+    learn = lambda rows: language.learn_profiles(spark.createDataFrame(rows, "lang string, text string"), per_language=3)
+    assert learn(often) == learn(once) and set(learn(often)) == set(texts)
+
+
 def test_the_language_stage_acts_on_what_it_finds(spark, scratch):
     # Made up for the test: clean texts in two languages, one with a wrong language, and texts in neither.
     lines = {"en": "the quick brown fox jumps over the lazy dog and thinks about the weather", "de": "der schnelle braune fuchs springt über den faulen hund und denkt an das wetter"}
