@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..session import materialise, scratch_root
 from ..sources.tables import read_table
-from . import embedding_dedup, html_text, jaccard_join, language, mixing, packing, quality_rules, sharding, token_files
+from . import (embedding_dedup, fill_middle, html_text, jaccard_join, language, mixing, packing, pieces, quality_rules,
+               sharding, token_files, whitening)
 from .tables import word_count
 from .tokens import tokenizer_path
 
@@ -74,3 +75,24 @@ def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of equally labelled vectors with a cosine of at least 0.93."""
     return embedding_dedup.near_duplicates(read_table(spark, tables_dir, "embeddings"))
+
+
+def rearrange_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rearrange half of the documents for fill-in-the-middle training, and check that each text can be restored."""
+    found = fill_middle.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def piece_ids_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document with a SentencePiece model and decode its ids again."""
+    model = pieces.model_path()
+    read = pieces.decode_ids(pieces.encode_texts(read_table(spark, tables_dir, "documents"), model), model)
+    return read.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 16 leading whitened components of every vector."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
