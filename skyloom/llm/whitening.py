@@ -14,6 +14,8 @@ from .symmetric_eigen import leading_eigenvectors
 
 #: Components with less than this share of the leading one's variance are rounding errors.
 _LEAST_VARIANCE = 1e-12
+#: Groups in which the partial sums of partitions are added.
+_GROUPS = 32
 
 
 def grid_cells(vector: Column, steps: int = 64) -> Column:
@@ -29,21 +31,24 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
 def _total(rows: DataFrame, partial, kind: str) -> np.ndarray:
     """The sum of ``partial(column)`` over all batches of the only column.
 
-    Every partition adds up its own batches; Spark adds the partitions.  What
-    reaches this process has the length of one partial result, whatever the
-    number of rows.
+    Every partition adds up its own batches to one row.  These rows are added
+    in groups and then by one task, which sees no more than a row per group.
     """
-    def add(batches):
-        total = None
-        for batch in batches:
-            if batch.num_rows:
-                own = partial(batch.column(0))
-                total = own if total is None else total + own
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["at", "value"])
-
-    parts = rows.mapInArrow(add, f"at long, value {kind}").groupBy("at").agg(F.sum("value").alias("value"))
-    return np.array([r.value for r in sorted(parts.collect())])
+    def adder(own):
+        def add(batches):
+            total = None
+            for batch in batches:
+                if batch.num_rows:
+                    more = own(batch.column(0))
+                    total = more if total is None else total + more
+            if total is not None:
+                yield pa.RecordBatch.from_arrays([pa.array([total])], ["total"])
+        return add
+
+    schema = f"total array<{kind}>"
+    together = adder(lambda column: np.stack([np.asarray(x.values) for x in column]).sum(0))
+    groups = rows.mapInArrow(adder(partial), schema).repartition(_GROUPS).mapInArrow(together, schema)
+    return np.array(groups.coalesce(1).mapInArrow(together, schema).first().total)
 
 
 def covariance(vectors: DataFrame, width: int, count: int, centred) -> np.ndarray:
