@@ -18,10 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from .wordscan import hash_ranges, text_slices
+from .wordscan import give_back_memory, hash_ranges, text_slices
 
 PIECE_BPE = "piece_bpe_32k.model"
 KEPT_WORDS = 800_000
+#: Ids decoded in one step, to bound the memory that a long text takes.
+_IDS_AT_ONCE = 1 << 18
 
 _BLANK = "\N{LOWER ONE EIGHTH BLOCK}"
 #: Rank of a pair that the vocabulary doesn't join.
@@ -139,7 +141,9 @@ def merge_words(vocabulary: Vocabulary, symbols: np.ndarray, lengths: np.ndarray
         kept[hits + 1] = False
         at = hits - np.arange(len(hits))
         symbols, word, ranks, joined = symbols[kept], word[kept], ranks[kept], joined[kept]
-        changed = np.unique(np.concatenate([at[at > 0] - 1, at]))
+        beside = np.zeros(len(symbols), bool)
+        beside[at] = beside[np.maximum(at - 1, 0)] = True
+        changed = np.flatnonzero(beside)
         ranks[changed], joined[changed] = ranked(changed)
 
     if not done_symbols:
@@ -211,7 +215,7 @@ class PieceEncoder:
         # Words start with their blanks.  A text starts anew, and so does every piece's worth of blanks.
         start = blank & ~np.concatenate([[False], blank[:-1]])
         start[text_borders[:-1][np.diff(text_borders) > 0]] = True
-        place = np.arange(len(codes))
+        place = np.arange(len(codes), dtype=np.int32 if len(codes) < 1 << 31 else np.int64)
         run = place - np.maximum.accumulate(np.where(start, place, 0))
         start |= blank & (run % self.vocabulary.blanks == 0)
         starts = np.flatnonzero(start)
@@ -235,20 +239,26 @@ class PieceEncoder:
         return ids, upto[np.searchsorted(starts, text_borders)]
 
 
+def _bytes(vocabulary: Vocabulary, ids: np.ndarray) -> bytes:
+    """The bytes that ids stand for, one after the other."""
+    lengths = vocabulary.lengths[ids]
+    skipped = np.repeat(vocabulary.starts[ids] - np.cumsum(lengths) + lengths, lengths)
+    return vocabulary.bytes[skipped + np.arange(len(skipped))].tobytes()
+
+
 def decode(vocabulary: Vocabulary, ids: np.ndarray, borders: np.ndarray) -> list[str]:
     """The text of each run of ids.
 
     A blank that starts the first piece is the one that encoding put there.
     Bytes that form no character become one replacement character each.
     """
-    lengths = vocabulary.lengths[ids]
-    upto = np.concatenate([[0], np.cumsum(lengths)])
-    data = vocabulary.bytes[np.repeat(vocabulary.starts[ids] - upto[:-1], lengths) + np.arange(upto[-1])].tobytes()
-    heard = np.append(np.flatnonzero(~vocabulary.silent[ids]), len(ids))
-    first = heard[np.searchsorted(heard, borders[:-1])]
-    added = (first < borders[1:]) & vocabulary.blank_first[ids[np.minimum(first, len(ids) - 1)]] if len(ids) else first > 0
-    return [data[a:b].decode(errors="each_byte")
-            for a, b in zip((upto[borders[:-1]] + added).tolist(), upto[borders[1:]].tolist())]
+    texts = []
+    for a, b in zip(borders[:-1].tolist(), borders[1:].tolist()):
+        data = b"".join(_bytes(vocabulary, ids[k:min(k + _IDS_AT_ONCE, b)]) for k in range(a, b, _IDS_AT_ONCE))
+        first = next((k for k in range(a, b) if not vocabulary.silent[ids[k]]), None)
+        added = first is not None and bool(vocabulary.blank_first[ids[first]])
+        texts.append(data[added:].decode(errors="each_byte"))
+    return texts
 
 
 @lru_cache(maxsize=2)
@@ -283,10 +293,14 @@ def decode_ids(encoded: DataFrame, model: str, key: str = "doc_id") -> DataFrame
 
     def texts(batches):
         for batch in batches:
-            column = batch.column(1)
-            ids = np.asarray(column.flatten()).astype(np.int64)
-            borders = np.concatenate([[0], np.cumsum(np.asarray(pc.fill_null(pc.list_value_length(column), 0)), dtype=np.int64)])
-            read = decode(piece_encoder(model).vocabulary, ids, borders)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(read, pa.string())], [key, "ids", "text"])
+            ids = np.asarray(batch.column(1).flatten())
+            borders = np.concatenate([[0], np.cumsum(np.asarray(pc.fill_null(pc.list_value_length(batch.column(1)), 0)))])
+            # Few rows at a time, so that no batch holds much more text than a long one's.
+            rows = np.flatnonzero(np.diff(borders[:-1] // _IDS_AT_ONCE, prepend=-1)).tolist()
+            for first, last in zip(rows, [*rows[1:], batch.num_rows]):
+                read = decode(piece_encoder(model).vocabulary, ids, borders[first:last + 1])
+                yield pa.RecordBatch.from_arrays([*batch.slice(first, last - first).columns, pa.array(read, pa.string())],
+                                                 [key, "ids", "text"])
+        give_back_memory()
 
     return encoded.select(key, "ids").mapInArrow(texts, f"`{key}` {kind}, ids array<int>, text string")
