@@ -87,9 +87,22 @@ def cap_jobs(jobs: DataFrame, max_jobs: int = DEFAULT_MAX_JOBS) -> DataFrame:
     return jobs.filter(F.col("job_pos") < max(int(max_jobs), 0))
 
 
+def _says_nothing(v: Column) -> Column:
+    """True for the JSON values null, false, zero, "", [] and {}."""
+    kind = _kind(v)
+    return F.coalesce(
+        (kind == "VOID") | (kind == "OBJECT<>") | (F.size(F.try_variant_get(v, "$", "array<variant>")) == 0)
+        | (kind == "STRING") & (F.try_variant_get(v, "$", "string") == "")
+        | (kind == "BOOLEAN") & ~F.try_variant_get(v, "$", "boolean")
+        | ((kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")) & (F.try_variant_get(v, "$", "double") == 0),
+        F.lit(False))
+
+
 def analyse_requests(requests: DataFrame, offset_minutes: int = DEFAULT_OFFSET_MINUTES) -> DataFrame:
     """One row per request id: ``request_id, received_at, reason, jobs``.
 
+    A payload that says nothing (null, blank, or an empty JSON value) asks for
+    the default job.
     ``reason`` is null for an accepted request, else the first failure met:
     job_not_object, job_missing_key, bad_hour or invalid_format.  ``jobs``
     is the ordered array of ``(source_date, hour)`` before the cap.
@@ -103,8 +116,7 @@ def analyse_requests(requests: DataFrame, offset_minutes: int = DEFAULT_OFFSET_M
     has_list = is_object & F.coalesce(_kind(jobs_v).startswith("ARRAY"), F.lit(False))
     items = F.variant_get(v, "$.jobs", "array<variant>")
     single = is_object & _has(v, "date") & _has(v, "hour")
-    empty = (payload.isNull() | (strip_space(payload) == "")
-             | F.coalesce((kind == "OBJECT<>") | (kind == "VOID"), F.lit(False)))
+    empty = payload.isNull() | (strip_space(payload) == "") | _says_nothing(v)
 
     default_jobs = F.array(default_slot(F.col("received_at"), offset_minutes))
 

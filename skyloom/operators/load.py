@@ -38,15 +38,12 @@ def is_complete_object(body: Column) -> Column:
     return F.coalesce(trimmed.startswith("{") & (element(1, "string") == _MARKER) & element(2, "variant").isNull(), F.lit(False))
 
 
-def document_fields(doc: Column) -> list:
-    """The 18 data columns: location, first day's date, first hour's measures."""
-    loc = doc["location"]
-    day = F.get(doc["forecast"]["forecastday"], 0)
-    hour = F.get(day["hour"], 0)
+def observation_fields(loc: Column, forecast_date: Column, hour: Column) -> list:
+    """The 18 data columns, from a document's location, a day's date and one of its hours."""
     return [
         loc["name"].alias("city_name"), loc["region"].alias("region"), loc["country"].alias("country"),
         loc["lat"].alias("latitude"), loc["lon"].alias("longitude"), loc["tz_id"].alias("timezone"),
-        day["date"].alias("forecast_date"), hour["time_epoch"].alias("timestamp_epoch"),
+        forecast_date.alias("forecast_date"), hour["time_epoch"].alias("timestamp_epoch"),
         hour["time"].alias("observation_time"), hour["temp_c"].alias("temperature_c"),
         hour["temp_f"].alias("temperature_f"), hour["humidity"].alias("humidity"),
         hour["pressure_mb"].alias("pressure_mb"), hour["wind_kph"].alias("wind_speed_kph"),
@@ -55,6 +52,12 @@ def document_fields(doc: Column) -> list:
     ]
 
 
+def document_fields(doc: Column) -> list:
+    """The 18 data columns as loaded: location, first day's date, first hour's measures."""
+    day = F.get(doc["forecast"]["forecastday"], 0)
+    return observation_fields(doc["location"], day["date"], F.get(day["hour"], 0))
+
+
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Keyed raw files with their parsed fields (``_doc``) and ``reason``, dropping the body.
 

@@ -74,6 +74,16 @@ RAW_DOCUMENT_SCHEMA = T.StructType([
     ])),
 ])
 
+# Fields of a document's hours that the load leaves out: column, place in the hour, type.
+EXTRA_HOUR_FIELDS = (
+    ("condition", "condition.text", T.StringType()),
+    ("wind_dir", "wind_dir", T.StringType()),
+    ("gust_kph", "gust_kph", T.DoubleType()),
+    ("feels_like_c", "feelslike_c", T.DoubleType()),
+    ("dewpoint_c", "dewpoint_c", T.DoubleType()),
+    ("chance_of_rain", "chance_of_rain", T.IntegerType()),
+)
+
 # One object of the raw store: its key relative to the store root, its
 # content as text and its last write time.
 RAW_OBJECT_DDL = "path STRING, body STRING, modified_at TIMESTAMP"

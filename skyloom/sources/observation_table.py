@@ -59,8 +59,13 @@ def write_partitioned(rows: DataFrame, root: str, partition_by=DEFAULT_PARTITION
 
     Files are capped at ``MAX_RECORDS_PER_FILE`` rows.
     """
+    write_rows(conform_observations(rows), root, partition_by, mode)
+
+
+def write_rows(rows: DataFrame, root: str, partition_by=DEFAULT_PARTITION_BY, mode: str = "append") -> None:
+    """As ``write_partitioned``, for rows with other columns than those of the observation table."""
     cols = list(partition_by)
-    writer = (_dealt_to_writers(conform_observations(rows), cols).write.mode(mode).option("compression", "snappy")
+    writer = (_dealt_to_writers(rows, cols).write.mode(mode).option("compression", "snappy")
               .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE))
     if cols:
         writer = writer.partitionBy(*cols)
