@@ -134,7 +134,7 @@ def _append_documents(docs: DataFrame, table_root: str, n_backlog: int, clock, p
     parsed = materialise(parse_documents(docs))
     rows = stamp_observations(flatten_parsed(parsed), clock)
     failed = parsed.filter(F.col("reason").isNotNull())
-    records, n_failed = rows.count(), failed.count()
+    records, n_failed = parsed.agg(F.count_if(F.col("reason").isNull()), F.count("reason")).first()
 
     if records:
         write_partitioned(rows, table_root, partition_by)

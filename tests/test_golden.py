@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
@@ -157,20 +158,49 @@ def test_raw_store_last_write_wins_and_keeps_times(spark, scratch):
 
 def test_stream_load_from_a_file_store(spark, scratch):
     from skyloom.streaming import jobs as S
-    root, out, cp = (os.path.join(scratch, n) for n in ("raw", "out", "cp"))
+    root, out, cp, log = (os.path.join(scratch, n) for n in ("raw", "out", "cp", "log"))
     old = dt.datetime(2020, 1, 1)
     first = [("historical/dt=2024-01-15/london_10.json", _doc("London", "2024-01-15", 10), old),
              ("historical/dt=2024-01-15/oslo_03.json", "{broken", old),
+             ("historical/dt=2024-01-15/_bern_06.json", _doc("Bern", "2024-01-15", 6), old),
+             ("historical/dt=2024-01-15/empty_07.json", "", old),
              ("historical/dt=2024-01-15/retry/lima_04.json", _doc("Lima", "2024-01-15", 4), old)]
     write_raw_objects(spark.createDataFrame(first, "path STRING, body STRING, modified_at TIMESTAMP"), root)
-    S.stream_load(S.raw_object_stream_from_files(spark, root), out, cp)
+    S.stream_load(S.raw_object_stream_from_files(spark, root, log), out, cp)
     later = [("historical/dt=2024-01-16/rome_05.json", _doc("Rome", "2024-01-16", 5), old),
+             ("historical/dt=2024-01-16/.kyiv_08.json", _doc("Kyiv", "2024-01-16", 8), old),
              ("historical/dt=2024-01-15/london_10.json", _doc("Changed", "2024-01-15", 10), old)]
     write_raw_objects(spark.createDataFrame(later, "path STRING, body STRING, modified_at TIMESTAMP"), root)
-    S.stream_load(S.raw_object_stream_from_files(spark, root), out, cp)
+    S.stream_load(S.raw_object_stream_from_files(spark, root, log), out, cp)
     rows = sorted((r.city_name, r.source_date, r.city_id, r.hour) for r in S.read_stream_output(spark, out).collect())
-    assert rows == [("Lima", "2024-01-15", "lima", 4), ("London", "2024-01-15", "london", 10),
-                    ("Rome", "2024-01-16", "rome", 5)]
+    assert rows == [("Bern", "2024-01-15", "_bern", 6), ("Kyiv", "2024-01-16", ".kyiv", 8), ("Lima", "2024-01-15", "lima", 4),
+                    ("London", "2024-01-15", "london", 10), ("Rome", "2024-01-16", "rome", 5)]
+    S.stream_load(S.raw_object_stream_from_files(spark, root, log), out, cp)
+    assert S.read_stream_output(spark, out).count() == len(rows)
+
+
+def test_one_large_folder_is_read_by_several_tasks(spark, scratch):
+    from skyloom.sources.raw_store import read_raw_files
+    root = os.path.join(scratch, "raw")
+    objects = spark.range(300).select(F.format_string("historical/dt=2024-01-15/c%d_01.json", "id").alias("path"),
+                                      F.repeat(F.lit("x"), F.lit(50_000)).alias("body"))
+    write_raw_objects(objects, root)
+    read = read_raw_files(spark, root)
+    assert read.count() == 300 and read.agg(F.sum(F.length("body"))).first()[0] == 300 * 50_000
+    assert read.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_a_failed_write_leaves_no_partial_files(spark, scratch):
+    root = os.path.join(scratch, "raw")
+    good = [(f"historical/dt=2024-01-15/a_{k:02d}.json", "{}") for k in range(20)]
+    objects = spark.createDataFrame(good, "path STRING, body STRING")
+    late = F.when(F.col("path").endswith("_13.json"), F.raise_error(F.lit("made up for the test"))).otherwise(F.col("body"))
+    broken = objects.repartition(1).sortWithinPartitions("path").withColumn("modified_at", F.lit(None).cast("timestamp"))
+    with pytest.raises(Exception, match="made up for the test"):
+        write_raw_objects(broken.withColumn("body", late), root)
+    write_raw_objects(objects, root)
+    left = [name for _, folders, files in os.walk(root) for name in folders + files]
+    assert sorted(left) == sorted(["historical", "dt=2024-01-15"] + [p.rsplit("/", 1)[1] for p, _ in good])
 
 
 def test_request_stream_with_a_dedup_horizon(spark, scratch):
