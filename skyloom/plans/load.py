@@ -28,7 +28,8 @@ from ..operators.load import flatten_observations, flatten_parsed, parse_documen
 from ..operators.reports import temperature_trends
 from ..schemas import DEFAULT_PARTITION_BY, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, RAW_OBJECT_DDL, SLOT_COLUMNS, struct_of
 from ..session import materialise
-from ..sources.observation_table import _is_missing_path, read_observation_table, replace_partitions, write_partitioned
+from ..sources.observation_table import (_is_missing_path, clear_partitions, publish_version, read_observation_table,
+                                         replace_partitions, table_rows, write_partitioned)
 from ..sources.raw_store import read_raw_files, utc_now
 
 REJECTS_DDL = ("path STRING, modified_at TIMESTAMP, source_date STRING, city_id STRING, hour INT, "
@@ -204,11 +205,16 @@ def reload_changed_slots(spark: SparkSession, raw_root: str, table_root: str, cl
     parts = list(partition_by)
     existing = table.withColumn("_d", day)
     hit = existing.join(slots.withColumnRenamed("source_date", "_d"), ["_d", "city_id", "hour"], "left_semi")
-    affected = hit.select(*parts).unionByName(new_rows.select(*parts)).distinct()
+    affected = materialise(hit.select(*parts).unionByName(new_rows.select(*parts)).distinct())
     in_affected = existing.join(affected, [existing[p].eqNullSafe(affected[p]) for p in parts], "left_semi")
     keep = in_affected.join(slots.withColumnRenamed("source_date", "_d"), ["_d", "city_id", "hour"], "left_anti")
     rebuilt = materialise(keep.select(*OBSERVATION_COLUMNS).unionByName(new_rows))
     replace_partitions(rebuilt, table_root, parts)
+    # A slot stored under an unpadded date moves to the normal one, which can leave its old partition without rows.
+    left = rebuilt.select([F.col(p).alias(f"_{p}") for p in parts]).distinct()
+    emptied = materialise(affected.join(left, [F.col(p).eqNullSafe(F.col(f"_{p}")) for p in parts], "left_anti"))
+    if not emptied.isEmpty():
+        clear_partitions(emptied, table_root, parts)
     return new_rows
 
 
@@ -218,27 +224,21 @@ def dedup_observations(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*SLOT_COLUMNS).agg(first.alias("_r")).select("_r.*")
 
 
-def deduplicate_in_place(spark: SparkSession, table_root: str, partition_by=DEFAULT_PARTITION_BY) -> DataFrame:
-    """Compact the table to one row per slot, keeping the first load, in place.
+def deduplicate_table(spark: SparkSession, name: str, root: str, partition_by=DEFAULT_PARTITION_BY) -> DataFrame:
+    """Compact the catalogued table ``name`` to one row per slot, keeping the first load.
 
-    Only partitions holding a slot with several rows are rewritten (dynamic
-    partition overwrite); Spark stages each rewritten partition completely
-    and swaps it in at commit, and every other file stays as it is.
-    Returns the table afterwards.
+    The result is a complete new version below ``root`` that replaces the old
+    one in a single step (see ``publish_version``), so readers never meet a
+    half-written table.  Only rows of slots with several rows are shuffled by
+    slot.  Returns the table afterwards.
     """
-    table = read_observation_table(spark, table_root)
-    counts = table.groupBy(*SLOT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    dup_slots = counts.filter(F.col("_n") > 1).select(*SLOT_COLUMNS)
-    parts = list(partition_by)
-    slot_match = [table[c].eqNullSafe(dup_slots[c]) for c in SLOT_COLUMNS]
-    dup_rows = table.join(dup_slots, slot_match, "left_semi")
-    affected = dup_rows.select(*parts).distinct()
-    in_affected = table.join(affected, [table[p].eqNullSafe(affected[p]) for p in parts], "left_semi")
-    keep = in_affected.join(dup_slots, [in_affected[c].eqNullSafe(dup_slots[c]) for c in SLOT_COLUMNS], "left_anti")
-    rebuilt = materialise(keep.unionByName(dedup_observations(dup_rows)))
-    if not rebuilt.isEmpty():
-        replace_partitions(rebuilt, table_root, parts)
-    return read_observation_table(spark, table_root)
+    table = table_rows(spark, name)
+    dup_slots = (table.groupBy(*SLOT_COLUMNS).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+                 .select(*[F.col(c).alias(f"_{c}") for c in SLOT_COLUMNS]))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in SLOT_COLUMNS]
+    single = table.join(dup_slots, same, "left_anti")
+    publish_version(single.unionByName(dedup_observations(table.join(dup_slots, same, "left_semi"))), name, root, partition_by)
+    return table_rows(spark, name)
 
 
 def compact_by_date(spark: SparkSession, rows: DataFrame, new_root: str) -> DataFrame:

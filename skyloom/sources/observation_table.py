@@ -9,6 +9,7 @@ before writing, so each partition gets few files.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,23 @@ def replace_partitions(rows: DataFrame, root: str, partition_by=DEFAULT_PARTITIO
      .partitionBy(*cols).parquet(root))
 
 
+def clear_partitions(gone: DataFrame, root: str, partition_by=DEFAULT_PARTITION_BY) -> None:
+    """Take all rows out of the partitions listed in ``gone``; each keeps one file without rows.
+
+    A dynamic overwrite can't do this, as it leaves alone what its rows don't
+    name.  Partitions are overwritten one after the other, so this is for few.
+    """
+    spark, cols = gone.sparkSession, list(partition_by)
+    files = spark.read.schema(OBSERVATION_SCHEMA).option("basePath", root).parquet(root)
+    folder = F.regexp_replace(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/[^/]*$", "")
+    named = gone.select([F.col(c).alias(f"_{c}") for c in cols])
+    found = (files.select(folder.alias("folder"), *cols).distinct()
+             .join(named, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in cols], "left_semi"))
+    nothing = spark.createDataFrame([], OBSERVATION_SCHEMA).drop(*cols)
+    for row in found.select("folder").distinct().collect():
+        nothing.write.mode("overwrite").parquet(row.folder)
+
+
 def write_partitioned(rows: DataFrame, root: str, partition_by=DEFAULT_PARTITION_BY, mode: str = "append") -> None:
     """Write observation rows as Snappy Parquet under ``root``, one folder level per column.
 
@@ -156,6 +174,23 @@ def refresh_partitions(spark: SparkSession, name: str) -> DataFrame:
     return out.select("source_date", "city_id", "hour")
 
 
+def publish_version(rows: DataFrame, name: str, root: str, partition_by=DEFAULT_PARTITION_BY) -> str:
+    """Make the catalogue name ``name`` read exactly ``rows``, in one step; returns the new version's table.
+
+    The rows are written whole to a new folder below ``root`` and catalogued as
+    a table of their own.  Then the view ``name`` is pointed at it, which is one
+    change of the catalogue: a query reads the old version or the new one, never
+    a mixture.  Queries that have started go on with the old files, so earlier
+    versions stay until someone drops them.
+    """
+    spark, version = rows.sparkSession, f"{name}_{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/{version}"
+    write_partitioned(rows, folder, partition_by, mode="errorifexists")
+    register_table(spark, version, folder, partition_by)
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT {', '.join(OBSERVATION_COLUMNS)} FROM `{version}`")
+    return version
+
+
 def table_rows(spark: SparkSession, name: str) -> DataFrame:
     return conform_observations(spark.table(name))
 
