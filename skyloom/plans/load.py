@@ -150,9 +150,9 @@ def load_metrics(run: LoadRun, spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(run.records, run.failed_files)], "records BIGINT, failed_files BIGINT")
 
 
-def catch_up_load(spark: SparkSession, raw_root: str, table_root: str, max_days: int = 7,
-                  raw_format: str = "table", partition_by=DEFAULT_PARTITION_BY) -> DataFrame:
-    """Repeat the daily load until no backlog remains; the rows appended by all runs.
+def catch_up_runs(spark: SparkSession, raw_root: str, table_root: str, max_days: int = 7,
+                  raw_format: str = "table", partition_by=DEFAULT_PARTITION_BY) -> list[LoadRun]:
+    """Repeat the daily load until no backlog remains; what each run did, in order.
 
     Each run sees the table the previous run left, and has a later clock.
     """
@@ -162,14 +162,29 @@ def catch_up_load(spark: SparkSession, raw_root: str, table_root: str, max_days:
         clock = now if clock is None or now > clock else clock + dt.timedelta(seconds=1)
         run = incremental_load(spark, raw_root, table_root, max_days, clock, raw_format, partition_by)
         if run.backlog_files == 0:
-            break
-        runs.append(run.rows)
+            return runs
+        runs.append(run)
+
+
+def catch_up_load(spark: SparkSession, raw_root: str, table_root: str, max_days: int = 7,
+                  raw_format: str = "table", partition_by=DEFAULT_PARTITION_BY) -> DataFrame:
+    """Repeat the daily load until no backlog remains; the rows appended by all runs."""
     out = spark.createDataFrame([], OBSERVATION_SCHEMA)
-    for r in runs:
-        out = out.unionByName(r)
+    for run in catch_up_runs(spark, raw_root, table_root, max_days, raw_format, partition_by):
+        out = out.unionByName(run.rows)
     return out
 
 
+def load_run_rejects(spark: SparkSession, table_root: str, runs: list[LoadRun]) -> DataFrame:
+    """The raw files that each of the given load runs rejected and why, runs numbered from 1.
+
+    Read from the rejects table, where a run's entries carry its clock.
+    """
+    clocks = spark.createDataFrame([(number, run.clock) for number, run in enumerate(runs, 1)], "run INT, rejected_at TIMESTAMP")
+    return (read_rejects(spark, table_root).join(F.broadcast(clocks), "rejected_at")
+            .select("run", "path", *SLOT_COLUMNS, "modified_at", "reason"))
+
+
 def load_and_report(spark: SparkSession, raw_root: str, table_root: str, max_days: int = 7,
                     raw_format: str = "table", partition_by=DEFAULT_PARTITION_BY) -> DataFrame:
     """One load run, then the daytime temperature trends of the refreshed table."""
