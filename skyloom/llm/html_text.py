@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialise
+from ..session import scratch_root
 from .wordscan import Words, text_slices
 
 #: Words; the shortest repeated run that counts as boilerplate.
@@ -36,14 +36,19 @@ AROUND_NAMES = frozenset(
 LIST_NAMES = frozenset("comment comments disqus outbrain promo promotion related sponsor sponsored taboola".split())
 #: Page headers go; the header of an article holds its title.
 HEADER = "header"
+#: Words that say nothing about what a box holds: "related-posts" is side text, "related-work" may not be.
+BOX_WORDS = frozenset("area articles bar block box button buttons container content form group icons inner items link links list "
+                      "main outer page panel posts section site slot stories top unit wrap wrapper".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-#: Classes that say what a page has or an article is about, not what the element is.
-_STATES = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S+")
-_TOPICS = re.compile(r"(?<!\S)(?:category|tag)[-_]\S+")
 
+#: Article text that a class or id hints to be side text; the host's other pages decide.
+HINTED = 3
 ARTICLE, OPEN, SIDE = 2, 1, 0
 #: Side text only by a class or id.
 NAMED, LISTED = -1, -2
+#: Text in a form that may span the page.
+FORM = -3
 
 
 @dataclass
@@ -81,20 +86,24 @@ class PageReader(HTMLParser):
         text = " ".join("".join(self.parts).split())
         _, kind, _, article = self.regions[-1]
         if text and kind is not None:
-            self.blocks.append((max(kind, SIDE), text))
+            self.blocks.append((kind if kind == FORM else max(kind, SIDE), text))
             if article and kind == article.kind:
                 article.length += len(text)
         self.parts = []
 
     @staticmethod
-    def _names(tag: str, attrs: dict[str, str | None]) -> set[str]:
-        """The words of an element's class and id, in lower case."""
-        given = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-        names = {x.lower() for x in _NAME_PARTS.findall(given)}
-        if HEADER in names or names & AROUND_NAMES:
-            given = _STATES.sub("", given)
-            names = {x.lower() for x in _NAME_PARTS.findall(_TOPICS.sub("", given) if tag == "article" else given)}
-        return names
+    def _names(tag: str, attrs: dict[str, str | None]) -> tuple[set[str], bool]:
+        """Side text words of an element's class and id, and whether one only occurs beside other words."""
+        found, hinted = set(), False
+        # The id of a heading repeats its words.
+        for given in f"{attrs.get('class') or ''} {'' if tag in HEADINGS else attrs.get('id') or ''}".split():
+            parts = {x.lower() for x in _NAME_PARTS.findall(given)}
+            side = parts & (AROUND_NAMES | {HEADER})
+            if side and parts - side <= BOX_WORDS:
+                found |= side
+            elif side - {HEADER}:
+                hinted = True
+        return found, hinted
 
     def _open(self, tag: str, attrs: dict[str, str | None]) -> None:
         kind, article = self._region(tag, attrs), self.regions[-1][3]
@@ -110,22 +119,24 @@ class PageReader(HTMLParser):
         if now is None or tag in UNSEEN:
             return None
         role = (attrs.get("role") or "").lower()
-        names = set() if self.number in self.plain else self._names(tag, attrs)
+        names, hinted = (set(), False) if self.number in self.plain else self._names(tag, attrs)
         hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true"
+        if tag == "form" and now in (OPEN, FORM) and not names & AROUND_NAMES:
+            return FORM
         if now == SIDE or tag in AROUND or role in AROUND_ROLES or hidden:
             return SIDE
-        if now != ARTICLE and (tag == HEADER or role == "banner") and now not in (NAMED, LISTED):
+        if now in (OPEN, FORM) and (tag == HEADER or role == "banner"):
             return SIDE
         if tag not in ("html", "body", "main") and names & AROUND_NAMES:
             return LISTED if now == LISTED or names & LIST_NAMES else NAMED
         if now in (NAMED, LISTED):
             return now
-        if now != ARTICLE and tag == "div" and HEADER in names:
+        if now in (OPEN, FORM) and tag == "div" and HEADER in names:
             return NAMED
         if tag == "article" or tag == "main" or role in ("main", "article"):
             self.kinds["article" if "article" in (tag, role) else "main"] = True
-            return ARTICLE
-        return now
+            return now if now == HINTED else ARTICLE
+        return HINTED if now == ARTICLE and hinted else now
 
     def _end_head(self) -> None:
         if self.regions[-1][0] == "head":
@@ -170,11 +181,14 @@ class PageReader(HTMLParser):
         return j
 
 
+def marks_article(reader: PageReader) -> bool:
+    """Whether the page marks an article or main part."""
+    return any(kind >= ARTICLE for kind, _ in reader.blocks) or any(reader.kinds.values())
+
+
 def article_text(reader: PageReader) -> str | None:
-    """Text of the marked article, or None if the page marks none."""
-    if not any(kind == ARTICLE for kind, _ in reader.blocks) and not any(reader.kinds.values()):
-        return None
-    return " ".join(text for kind, text in reader.blocks if kind == ARTICLE)
+    """Text of the marked article, hinted side text included, or None if the page marks none."""
+    return " ".join(text for kind, text in reader.blocks if kind >= ARTICLE) if marks_article(reader) else None
 
 
 def read_page(page: str) -> PageReader:
@@ -186,37 +200,64 @@ def read_page(page: str) -> PageReader:
     reader = PageReader(page)
     if reader.named:
         text = article_text(reader)
-        kept = sum(len(x) for kind, x in reader.blocks if kind == OPEN) if text is None else len(text)
+        kept = sum(len(x) for kind, x in reader.blocks if kind in (OPEN, FORM)) if text is None else len(text)
         found = max((x for x in reader.named if x.length > kept and (not kept or x.kind == NAMED)),
                     key=lambda x: (x.kind, x.length), default=None)
         if found:
             alike = {x.number for x in reader.named if (x.kind, x.around, x.looks) == (found.kind, found.around, found.looks)}
-            return PageReader(page, found.around | alike)
+            reader = PageReader(page, found.around | alike)
+    # A form is side text, unless it holds the article or most of what a page without one says.
+    size = lambda which: sum(len(text) for kind, text in reader.blocks if kind == which)
+    form = OPEN if not marks_article(reader) and size(FORM) > size(OPEN) else SIDE
+    reader.blocks = [(form if kind == FORM else kind, text) for kind, text in reader.blocks]
     return reader
 
 
-def _streams(pages: DataFrame) -> DataFrame:
-    """Per page its blocks outside a marked article: ``_page, _host, _marked, _open, _block``."""
-    rows = pages.select(F.xxhash64("html").alias("_page"), F.lower(F.regexp_extract("url", r"^\w+://(?:[^/@]*@)?([^/:?#]*)", 1)
-                                                                  ).alias("_host"), "html")
+def _read_pages(pages: DataFrame) -> DataFrame:
+    """Every page read once: ``page_id, url, _page, _host, _marked, text, _kinds, _blocks``.
+
+    ``text`` is that of a marked article without hints, and the blocks are
+    those that the host's other pages have a say in, or are compared with.
+    """
+    kinds = ", ".join(f"{name} {pages.schema[name].dataType.simpleString()}" for name in ("page_id", "url"))
+    host = F.lower(F.regexp_extract("url", r"^\w+://(?:[^/@]*@)?([^/:?#]*)", 1))
+    rows = pages.select("page_id", "url", F.xxhash64("html").alias("_page"), host.alias("_host"), "html")
 
     def read(batches):
         for batch in batches:
-            found = [read_page(page.as_py() or "") for page in batch.column(2)]
-            marked = [article_text(x) is not None for x in found]
-            around = [[(kind == OPEN, text) for kind, text in x.blocks if kind != ARTICLE] for x in found]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(marked),
-                 pa.array([[x for x, _ in page] for page in around], pa.list_(pa.bool_())),
-                 pa.array([[x for _, x in page] for page in around], pa.list_(pa.string()))],
-                ["_page", "_host", "_marked", "_open", "_blocks"])
-
-    return rows.mapInArrow(read, "_page long, _host string, _marked boolean, _open array<boolean>, _blocks array<string>")
+            for first, htmls in text_slices(batch.column(4)):
+                found = [read_page(page.as_py()) for page in htmls]
+                hinted = [any(kind == HINTED for kind, _ in x.blocks) for x in found]
+                blocks = [[x for x in page.blocks if h or x[0] != ARTICLE] for page, h in zip(found, hinted)]
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(k).slice(first, len(htmls)) for k in range(4)),
+                     pa.array([marks_article(x) for x in found], pa.bool_()),
+                     pa.array([None if h else article_text(x) for x, h in zip(found, hinted)], pa.string()),
+                     pa.array([[kind for kind, _ in x] for x in blocks], pa.list_(pa.int32())),
+                     pa.array([[text for _, text in x] for x in blocks], pa.list_(pa.string()))],
+                    ["page_id", "url", "_page", "_host", "_marked", "text", "_kinds", "_blocks"])
+
+    return rows.mapInArrow(read, f"{kinds}, _page long, _host string, _marked boolean, text string, _kinds array<int>, _blocks array<string>")
+
+
+def _settle_hints(hinted: DataFrame) -> DataFrame:
+    """``_page, _text``: articles without the hinted blocks that another page of their host hints at too."""
+    pages = hinted.select("_page", "_host", "_kinds", "_blocks").dropDuplicates(["_page"])
+    blocks = (pages.select("_page", "_host", "_kinds", F.posexplode("_blocks").alias("_at", "_block"))
+              .where(F.get("_kinds", F.col("_at")) == HINTED).select("_page", "_host", "_at", F.xxhash64("_block").alias("_said")))
+    common = (blocks.groupBy("_host", "_said").agg(F.min("_page").alias("_one"), F.max("_page").alias("_other"))
+              .where("_one != _other").select("_host", "_said"))
+    gone = (blocks.withColumn("_host", F.coalesce("_host", F.lit(""))).join(common.withColumn("_host", F.coalesce("_host", F.lit(""))),
+                                                                           ["_host", "_said"], "left_semi")
+            .groupBy("_page").agg(F.collect_set("_at").alias("_gone")))
+    stays = lambda _, at: (F.get("_kinds", at) >= ARTICLE) & ~F.array_contains(F.coalesce("_gone", F.array().cast("array<int>")), at)
+    return pages.join(gone, "_page", "left").select("_page", F.array_join(F.filter("_blocks", stays), " ").alias("_text"))
 
 
 def _suffixes(streams: DataFrame, shortest: int) -> DataFrame:
     """The suffixes of each page's token stream, as a hash of their first ``shortest`` tokens."""
-    rows = streams.select("_page", "_host", F.array_join("_blocks", " ").alias("text"))
+    around = F.filter("_blocks", lambda _, at: F.get("_kinds", at) < ARTICLE)
+    rows = streams.select("_page", "_host", F.array_join(around, " ").alias("text"))
 
     def suffixes(batches):
         for batch in batches:
@@ -234,17 +275,17 @@ def _suffixes(streams: DataFrame, shortest: int) -> DataFrame:
 def _unique_runs(unmarked: DataFrame, repeated: DataFrame, shortest: int) -> DataFrame:
     """``_page, _text``: the open blocks of pages without the tokens that repeated runs cover."""
     covers = repeated.groupBy("_page").agg(F.collect_set("_at").alias("_runs"))
-    rows = unmarked.select("_page", "_open", "_blocks").dropDuplicates(["_page"]).join(covers, "_page", "left")
+    rows = unmarked.select("_page", "_kinds", "_blocks").dropDuplicates(["_page"]).join(covers, "_page", "left")
 
-    def uncovered(is_open, blocks, runs):
+    def uncovered(kinds, blocks, runs):
         sizes = [len(Words(pa.array([block])).starts) for block in blocks]
         covered = np.zeros(sum(sizes) + 1, np.int64)
         for at in runs or ():
             covered[at] += 1
             covered[at + shortest] -= 1
         covered, left, at = np.cumsum(covered) > 0, [], 0
-        for keep, block, size in zip(is_open, blocks, sizes):
-            if keep:
+        for kind, block, size in zip(kinds, blocks, sizes):
+            if kind == OPEN:
                 gone = covered[at:at + size]
                 edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))
                 for a, b in zip(edges[::2], edges[1::2]):
@@ -268,34 +309,35 @@ def extract_text(pages: DataFrame, shortest_run: int = SHORTEST_RUN) -> DataFram
 
     A page that marks its article or main part gives that part without the
     menus, forms, notices, adverts and comments in it.  It is kept whole even
-    where other pages repeat it, since articles are syndicated.
+    where other pages repeat it, since articles are syndicated.  Where a class or
+    id only hints at side text ("share-prices"), a block goes if another page of
+    the host has the same one.
 
     A page without such marks gives its open blocks, less the boilerplate of
     its host: the token streams outside articles of all of the host's pages
     form one suffix array, sorted as deep as the shortest run that counts, and
     neighbours that agree so far on different pages are repeated runs.  The
     array is spread by its sort key, so a host of any size takes many tasks.
-    Equal pages count as one.  Null and empty pages have an empty text.
+
+    Each page is read once.  Equal pages count as one.  Null and empty pages
+    have an empty text, and an empty table gives an empty result.  Other
+    columns are left out.  A long page takes memory in proportion to its length.
     """
-    streams = materialise(_streams(pages))
-    unmarked = streams.where(~F.col("_marked"))
+    spark, root = pages.sparkSession, scratch_root(pages.sparkSession, "pages")
+    _read_pages(pages).write.parquet(root)
+    read = spark.read.parquet(root)
+    plain, hinted, unmarked = (read.where(x) for x in ("text is not null", "text is null and _marked", "not _marked"))
     hosts = unmarked.select("_host").distinct()
-    suffixes = _suffixes(streams.join(hosts, "_host", "left_semi"), shortest_run)
+    suffixes = _suffixes(read.join(hosts, "_host", "left_semi"), shortest_run)
     heads = (suffixes.groupBy("_host", "_head").agg(F.min("_page").alias("_one"), F.max("_page").alias("_other"))
              .where(F.col("_one") != F.col("_other")).select("_host", "_head"))
-    repeated = _suffixes(unmarked, shortest_run).join(heads, ["_host", "_head"], "left_semi")
-    found = materialise(_unique_runs(unmarked, repeated, shortest_run))
-
-    def read(batches):
-        for batch in batches:
-            texts = [article_text(read_page(page.as_py() or "")) for page in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], batch.column(3), pa.array(texts, pa.string())],
-                                             ["page_id", "url", "_page", "text"])
-
-    kinds = ", ".join(f"{name} {pages.schema[name].dataType.simpleString()}" for name in ("page_id", "url"))
-    rows = pages.select("page_id", "url", "html", F.xxhash64("html").alias("_page"))
-    texts = rows.mapInArrow(read, f"{kinds}, _page long, text string")
-    if found.isEmpty():
-        return texts.select("page_id", "url", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.join(found.withColumnRenamed("_page", "_of"), F.col("text").isNull() & (F.col("_page") == F.col("_of")),
-                      "left").select("page_id", "url", F.coalesce("text", "_text", F.lit("")).alias("text"))
+    found = []
+    if not unmarked.isEmpty():
+        repeated = _suffixes(unmarked, shortest_run).join(heads, ["_host", "_head"], "left_semi")
+        found.append(unmarked.select("page_id", "url", "_page").join(_unique_runs(unmarked, repeated, shortest_run), "_page"))
+    if not hinted.isEmpty():
+        found.append(hinted.select("page_id", "url", "_page").join(_settle_hints(hinted), "_page"))
+    texts = plain.select("page_id", "url", "text")
+    for more in found:
+        texts = texts.unionByName(more.select("page_id", "url", F.coalesce("_text", F.lit("")).alias("text")))
+    return texts

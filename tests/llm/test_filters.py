@@ -1,5 +1,6 @@
 """Similarity joins, language identification, quality rules, page texts and the pipeline."""
 
+import itertools
 import random
 import re
 
@@ -184,6 +185,55 @@ def test_a_class_does_not_hide_the_article(page, expected):
     assert html_text.article_text(html_text.read_page(page)) == expected
 
 
+@pytest.mark.parametrize("page,expected", [
+    ('<form id="aspnetForm"><nav>Home</nav><article>told whole<form>mail</form></article><p>more</p></form>', "told whole"),
+    ('<form class="comments"><p>me too</p></form><p>Story</p>', "Story"),
+    ('<form><div>a story told in one page-wide form</div><select><option>one</select></form><p>more</p>', "a story told in one page-wide form more"),
+    ('<p>a story told beside a form</p><form><p>Your mail</p></form>', "a story told beside a form"),
+    ('<article><h2 id="related-work">Related work</h2><h2 id="comments">Comments</h2><section id="social-effects">effects</section>'
+     '<table class="share-prices"><tr><td>12</table><div class="share-buttons">Send</div><div class="related posts">More</div></article>',
+     "Related work Comments effects 12")])
+def test_forms_and_names_do_not_hide_the_text(spark, page, expected):
+    # Made up for the test.
+    df = spark.createDataFrame([(1, "http://x.org/a", page)], "page_id long, url string, html string")
+    assert html_text.extract_text(df).first().text == expected
+
+
+def test_hinted_blocks_go_if_the_host_repeats_them(spark):
+    # Made up for the test: a box named like side text on two pages, and the same box on another host.
+    page = lambda own: f'<article>{own}<div class="social-team">Meet us</div><div class="social-life">{own} again</div></article>'
+    rows = [(1, "http://x.org/a", page("one")), (2, "http://x.org/b", page("two")), (3, "http://x.org/c", page("two")),
+            (4, "http://y.org/d", page("three")), (5, None, page("four"))]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("text", F.lit("clashes"))
+    assert {r.page_id: r.text for r in html_text.extract_text(df).collect()} == {
+        1: "one one again", 2: "two two again", 3: "two two again", 4: "three Meet us three again", 5: "four Meet us four again"}
+    assert html_text.extract_text(df.limit(0)).count() == 0
+
+
+def test_unmarked_pages_lose_exactly_the_runs_that_others_repeat(spark):
+    # Made up for the test; the plain version looks at every run of eight words of every page.
+    draw = random.Random(9)
+    shared = [" ".join(draw.choices("abcdefghij", k=draw.randint(5, 14))) for _ in range(6)]
+    blocks = {k: [draw.choice(shared) if draw.random() < 0.5 else " ".join(f"{k}w{draw.random()}" for _ in range(9)) for _ in range(5)]
+              for k in range(12)}
+    rows = [(k, f"http://h{k % 2}.org/{k}", "".join(f"<p>{x}</p>" for x in page)) for k, page in blocks.items()]
+    runs = lambda k: [tuple(" ".join(blocks[k]).split()[i:i + 8]) for i in range(len(" ".join(blocks[k]).split()) - 7)]
+    expected = {}
+    for k, page in blocks.items():
+        elsewhere = {run for other in blocks if other != k and other % 2 == k % 2 for run in runs(other)}
+        gone = {j for i, run in enumerate(runs(k)) if run in elsewhere for j in range(i, i + 8)}
+        kept, at = [], 0
+        for block in page:
+            words = block.split()
+            for covered, group in itertools.groupby(enumerate(words, at), lambda x: x[0] in gone):
+                group = [word for _, word in group]
+                kept += [] if covered and len(group) >= min(8, len(words)) else group
+            at += len(words)
+        expected[k] = " ".join(kept)
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html_text.extract_text(df).collect()} == expected
+
+
 def test_pipeline_stages_take_odd_and_empty_tables(spark, documents, scratch):
     labels = spark.createDataFrame([(k, 1, 0) for k in range(9)], "doc_id long, quality int, toxic int")
     labels.write.parquet(f"{scratch}/labels.parquet")
