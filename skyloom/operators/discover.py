@@ -149,3 +149,25 @@ def backlog_age(pending: DataFrame) -> DataFrame:
     wait = F.when(F.col("hour").between(0, 23),
                   (epoch_seconds(F.col("modified_at")) - slot_epoch_seconds(F.col("source_date"), F.col("hour"))) / 3600.0)
     return pending.groupBy("source_date").agg(F.count(F.lit(1)).alias("files"), F.max(wait).alias("max_wait_hours"))
+
+
+def forecast_slots(docs: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Slots all of whose documents were fetched before their hour began at the place.
+
+    ``docs`` holds keyed raw files with ``body``.  ``ready_at`` is when the hour
+    has begun for sure, ``hours_early`` how early the latest answer came, and
+    ``loaded`` whether the slot is among the loaded ones.  Documents without
+    either time say nothing.
+    """
+    doc = F.from_json("body", "location struct<localtime_epoch: double>, "
+                              "forecast struct<forecastday: array<struct<hour: array<struct<time_epoch: bigint>>>>>")
+    begins = F.get(F.get(doc["forecast"]["forecastday"], 0)["hour"], 0)["time_epoch"]
+    times = (docs.where(is_complete_object(F.col("body")))
+             .select(*SLOT_COLUMNS, begins.alias("_begins"), doc["location"]["localtime_epoch"].alias("_answered"))
+             .where(F.col("_begins").isNotNull() & F.col("_answered").isNotNull()))
+    early = F.col("_begins") - F.col("_answered")
+    slots = (times.groupBy(*SLOT_COLUMNS).agg(F.max("_begins").alias("_last"), F.min(early).alias("_early")).where("_early > 0"))
+    known = loaded.select(*SLOT_COLUMNS, F.lit(True).alias("_loaded"))
+    return slots.join(known, SLOT_COLUMNS, "left").select(
+        *SLOT_COLUMNS, F.timestamp_seconds("_last").alias("ready_at"), (F.col("_early") / 3600).alias("hours_early"),
+        F.coalesce("_loaded", F.lit(False)).alias("loaded"))

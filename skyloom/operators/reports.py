@@ -86,6 +86,24 @@ def temperature_trends(obs: DataFrame,days: int = DEFAULT_DAYS, hours: tuple = D
     return out.orderBy(F.desc_nulls_last("source_date"), F.asc_nulls_last("city_name"))
 
 
+def report_revisions(obs: DataFrame, hours: tuple = DAYTIME_HOURS) -> DataFrame:
+    """Daytime temperatures per date and city name as they stood after each load run that changed them.
+
+    Rows are summed per date, city name and load run first, so the running
+    totals go over one row per run.
+    """
+    t = F.col("temperature_c")
+    runs = (obs.where(F.hour(local_time(F.col("observation_time"))).between(*hours))
+            .groupBy("source_date", "city_name", "processing_time")
+            .agg(F.count(F.lit(1)).alias("_rows"), F.sum(t).alias("_sum"), F.count(t).alias("_n"), F.min(t).alias("_min"), F.max(t).alias("_max")))
+    so_far = (Window.partitionBy("source_date", "city_name").orderBy("processing_time")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return runs.select(
+        "source_date", "city_name", "processing_time", F.sum("_rows").over(so_far).alias("readings"),
+        F.try_divide(F.sum("_sum").over(so_far), F.sum("_n").over(so_far)).alias("avg_daily_temp"),
+        F.min("_min").over(so_far).alias("min_daily_temp"), F.max("_max").over(so_far).alias("max_daily_temp"))
+
+
 def peak_hour_analysis(obs: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
     """Mean temperature, mean humidity and row count per city name and hour.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import discover as D
 from ..operators.load import flatten_observations
+from ..operators.shape import document_shape
 from ..schemas import SLOT_COLUMNS
 from ..session import materialise
 from ..sources.tables import read_observations, read_raw_objects
@@ -219,3 +220,25 @@ SELECT source_date, COUNT(*) AS files,
            AS max_wait_hours
 FROM ({_PENDING_SQL}) p GROUP BY source_date
 """
+
+
+def refetch_forecast_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored hours that are only forecasts, because they were fetched before they began at the place."""
+    return D.forecast_slots(_keys(spark, tables_dir, with_body=True), D.processed_slots(read_observations(spark, tables_dir)))
+
+
+REFETCH_FORECAST_HOURS_SQL = f"""
+WITH d AS (SELECT source_date, city_id, hour, CAST(json_extract_string(body, '$.forecast.forecastday[0].hour[0].time_epoch') AS BIGINT) AS begins,
+                  CASE WHEN json_type(body, '$.location.localtime_epoch') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                       THEN CAST(json_extract_string(body, '$.location.localtime_epoch') AS DOUBLE) END AS answered
+           FROM ({_VALID_KEYS_SQL}) k WHERE {_COMPLETE})
+SELECT source_date, city_id, hour, to_timestamp(max(begins)) AS ready_at, min(begins - answered) / 3600 AS hours_early,
+       EXISTS (SELECT 1 FROM ({_PROCESSED_SQL}) p
+               WHERE p.source_date = d.source_date AND p.city_id = d.city_id AND p.hour = d.hour) AS loaded
+FROM d WHERE begins IS NOT NULL AND answered IS NOT NULL GROUP BY source_date, city_id, hour HAVING bool_and(begins > answered)
+"""
+
+
+def document_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field that stored documents hold, with its types and dates."""
+    return document_shape(_keys(spark, tables_dir, with_body=True))

@@ -130,6 +130,13 @@ FROM n GROUP BY i // 24
 """
 
 
+def stored_dates(raw_paths: DataFrame) -> DataFrame:
+    """One row: the ``first`` and ``last`` date folder written as a real yyyy-MM-dd date."""
+    folders = raw_paths.where(F.col("path").startswith("historical/dt=")).select(date_folder(F.col("path")).alias("dt"))
+    real = folders.where(F.col("dt").rlike(STRICT_DATE_PATTERN) & parse_lenient_date(F.col("dt")).isNotNull())
+    return real.agg(F.min("dt").alias("first"), F.max("dt").alias("last"))
+
+
 def backfill_missing_slots(spark: SparkSession, tables_dir: str, list_id=None, from_date=None,
                            to_date=None) -> DataFrame:
     """Backfill requests for hours lacking a raw document for some configured location.
@@ -139,11 +146,9 @@ def backfill_missing_slots(spark: SparkSession, tables_dir: str, list_id=None, f
     """
     raw = read_raw_objects(spark, tables_dir).select("path")
     locs = list_locations(read_table(spark, tables_dir, "city_lists"), list_id)
-    folders = raw.select(date_folder(F.col("path")).alias("dt")).filter(
-        F.col("path").startswith("historical/dt=") & F.col("dt").rlike(STRICT_DATE_PATTERN)
-        & parse_lenient_date(F.col("dt")).isNotNull())
-    lo = F.lit(from_date) if from_date is not None else folders.agg(F.min("dt")).scalar()
-    hi = F.lit(to_date) if to_date is not None else folders.agg(F.max("dt")).scalar()
+    stored = stored_dates(raw)
+    lo = F.lit(from_date) if from_date is not None else stored.select("first").scalar()
+    hi = F.lit(to_date) if to_date is not None else stored.select("last").scalar()
     return L.batch_slot_requests(L.missing_slots(raw, locs, lo, hi))
 
 

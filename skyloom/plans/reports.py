@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import reports as R
 from ..sources.tables import read_observations
+from .sqltext import local_hour
+
 
 def recent_days(spark: SparkSession, tables_dir: str, days: int = R.DEFAULT_DAYS) -> DataFrame:
     """Every observation of each city name's newest dates, with the date's rank."""
@@ -21,6 +23,22 @@ def temperature_trends(spark: SparkSession, tables_dir: str, days: int = R.DEFAU
     return R.temperature_trends(read_observations(spark, tables_dir), days)
 
 
+def report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How daytime temperatures per date and city name changed from load run to load run."""
+    return R.report_revisions(read_observations(spark, tables_dir))
+
+
+REPORT_REVISIONS_SQL = f"""
+WITH d AS (SELECT * FROM observations WHERE {local_hour('observation_time')} BETWEEN 6 AND 20),
+r AS (SELECT DISTINCT source_date, city_name, processing_time FROM d)
+SELECT r.source_date, r.city_name, r.processing_time, COUNT(*) AS readings, AVG(d.temperature_c) AS avg_daily_temp,
+       MIN(d.temperature_c) AS min_daily_temp, MAX(d.temperature_c) AS max_daily_temp
+FROM r JOIN d ON d.source_date = r.source_date AND d.city_name IS NOT DISTINCT FROM r.city_name
+             AND d.processing_time <= r.processing_time
+GROUP BY ALL
+"""
+
+
 def peak_hour_analysis(spark: SparkSession, tables_dir: str, days: int = R.DEFAULT_DAYS) -> DataFrame:
     """Mean temperature, humidity and reading count per city name and hour."""
     return R.peak_hour_analysis(read_observations(spark, tables_dir), days)

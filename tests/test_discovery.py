@@ -10,7 +10,7 @@ from .conftest import data_dir
 
 NAMES = ["raw_manifest", "raw_date_folders", "parse_raw_keys", "processed_slots", "pending_files",
          "discover_backlog", "backlog_summary", "late_raw_arrivals", "raw_retention_candidates",
-         "raw_file_audit", "quarantine_corrupt_raw", "backlog_age"]
+         "raw_file_audit", "quarantine_corrupt_raw", "backlog_age", "refetch_forecast_hours"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])

@@ -11,6 +11,7 @@ from .conftest import data_dir
 CASES = [
     ("hottest_cities_by_day", P.hottest_cities_by_day, P.HOTTEST_CITIES_BY_DAY_SQL, False),
     ("daily_city_summary", P.daily_city_summary, P.DAILY_CITY_SUMMARY_SQL, False),
+    ("report_revisions", P.report_revisions, P.REPORT_REVISIONS_SQL, False),
     ("country_region_rollup", P.country_region_rollup, P.COUNTRY_REGION_ROLLUP_SQL, False),
 ]
 
