@@ -144,7 +144,7 @@ def format_conversations(rows: DataFrame, tokenizer: str, budget: int = 2048, hi
     Rows are taken by turn, then role and text, so repeated rows are further
     turns.  Null texts and roles are empty; a null ``conv_id`` is one
     conversation.  A conversation is read in order by one task, which keeps
-    one window of it.
+    one window of it, and its windows follow each other in one partition.
     """
     rows = rows.select(F.col("conv_id").cast("long").alias("conv_id"), "turn",
                        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))

@@ -25,8 +25,12 @@ def _unit(vectors: pa.Array) -> np.ndarray:
 
 
 def _pivots(vectors: DataFrame) -> dict[tuple, np.ndarray]:
-    """Per label and length some of the vectors, chosen by hash: one for each ``PER_PIVOT``, at most ``MOST_PIVOTS``."""
-    sizes = {(r["label"], r["_length"]): r["count"] for r in vectors.groupBy("label", "_length").count().collect()}
+    """Per label and length some of the vectors, chosen by hash: one for each ``PER_PIVOT``, at most ``MOST_PIVOTS``.
+
+    Labels that one pivot would stand for need none, so small labels send nothing here, however many there are.
+    """
+    large = vectors.groupBy("label", "_length").count().where(F.col("count") > PER_PIVOT)
+    sizes = {(r["label"], r["_length"]): r["count"] for r in large.collect()}
     share = {k: min(MOST_PIVOTS, -(-n // PER_PIVOT)) / n for k, n in sizes.items()}
     # Twice the wanted share, so that enough come back; the smallest hashes stay.
     rates = F.create_map(*[F.lit(x) for (label, length), s in share.items() for x in (f"{label} {length}", min(1.0, 4 * s))]) \
@@ -130,8 +134,9 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.93) -> DataFrame:
     cells = vectors.mapInArrow(_cells(_pivots(vectors), reach), f"{schema}, cell int, home boolean")
 
     key = ["label", "_length", "cell"]
-    sizes = cells.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    blocks = (cells.join(F.broadcast(sizes), key).withColumn("own", F.pmod(F.xxhash64("_row"), F.col("blocks")))
+    sizes = cells.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 1")
+    blocks = (cells.join(sizes, key, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+              .withColumn("own", F.pmod(F.xxhash64("_row"), F.col("blocks")))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("_row", "embedding", "home", "own", *key, F.least("own", "other").alias("low"),
                       F.greatest("own", "other").alias("high")))

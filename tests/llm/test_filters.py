@@ -249,3 +249,11 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, documents, scratch):
             assert docs.count() == docs.distinct().count()
     packed = corpus_pipeline.run(spark, scratch)
     assert 0 < packed.select("doc_id").distinct().count() <= docs.select("doc_id").distinct().count()
+
+
+def test_small_labels_send_no_pivots(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "PER_PIVOT", 50)
+    rows = [(k, [float(k % 7 + 1), 1.0], 0 if k < 60 else k) for k in range(300)]
+    vectors = spark.createDataFrame(rows, "_row long, embedding array<double>, label int").withColumn("_length", F.lit(2))
+    assert list(embedding_dedup._pivots(vectors)) == [(0, 2)]
+    assert embedding_dedup._pivots(vectors.where("label > 0")) == {}
