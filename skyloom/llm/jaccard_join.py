@@ -12,6 +12,8 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,13 @@ TREE_SETS = 2000
 _SECOND = np.uint64(0x8CB92BA72F3D8DD7)
 _SHORT = np.uint64(0xA0761D6478BD642F)
 
+#: Stands for an n-gram's set where several sets of a slice have it; a slice lists fewer sets than this.
+_SEVERAL = 0xFFFF
+_LISTED = np.dtype([("key", "V16"), ("size", "<u4")])
+_SENT = np.dtype([("low", "<u4"), ("high", "<u2"), ("owner", "<u2")])
+_OFTEN = np.dtype([("place", "<u4"), ("times", "<u4")])
+_SHARED = np.dtype([("gram", "<u8"), ("slice", "<i8"), ("spread", "<u4"), ("code", "<u4")])
+
 
 def gram_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Sorted hashes of each text's distinct ``width``-word n-grams, A-Z lower-cased.
@@ -67,100 +76,143 @@ def text_sets(docs: DataFrame, id_column: str, width: int) -> DataFrame:
     return docs.select(id_column, "text").mapInArrow(describe, f"`{id_column}` {kind}, n_shingles long, _set binary")
 
 
+def _rows_of(values: np.ndarray, borders: np.ndarray) -> pa.Array:
+    """A binary column whose rows are the spans of ``values`` between ``borders``."""
+    offsets = pa.py_buffer((borders * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _joined(column: pa.ChunkedArray, kind) -> tuple[np.ndarray, np.ndarray]:
+    """The values in all rows of a binary column, and how many each row holds; null rows hold none."""
+    kind = np.dtype(kind)
+    parts = [np.frombuffer(x.as_buffer(), kind) if x.is_valid else np.zeros(0, kind) for x in column]
+    return np.concatenate([np.zeros(0, kind), *parts]), np.array([len(x) for x in parts], np.int64)
+
+
+def _spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Indices of ``counts`` entries from each of ``starts`` on."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+def _parts(slices: np.ndarray, parts: int) -> np.ndarray:
+    """Which of ``parts`` gathers what is known of each slice."""
+    return (mix(slices.astype(np.uint64)) >> np.uint64(32)).astype(np.int64) % parts
+
+
+def _slice_rows(sets: dict[bytes, np.ndarray], number: int, buckets: int) -> pa.RecordBatch:
+    """One row that lists a slice's sets, and one row of n-grams per bucket of hashes."""
+    listed = np.zeros(len(sets), _LISTED)
+    listed["key"] = np.frombuffer(b"".join(sets), "V16")
+    listed["size"] = [len(x) for x in sets.values()]
+    grams = np.concatenate(list(sets.values()))
+    order = np.argsort(grams, kind="stable")
+    grams, owners = grams[order], np.repeat(np.arange(len(sets), dtype=np.uint16), listed["size"])[order]
+    first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+    times = np.diff(np.append(first, len(grams)))
+    grams, several = grams[first], times > 1
+    sent = np.zeros(len(grams), _SENT)
+    sent["low"], sent["high"] = grams.astype(np.uint32), (grams >> np.uint64(32)).astype(np.uint16)
+    sent["owner"] = np.where(several, _SEVERAL, owners[first])
+    often = np.zeros(int(several.sum()), _OFTEN)
+    often["place"], often["times"] = np.arange(len(often)), times[several]
+
+    bucket = ((grams >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)  # rises with the hash
+    used, starts = np.unique(bucket, return_index=True)
+    borders = np.append(starts, len(grams))
+    own = len(used)
+    none = lambda count: pa.nulls(count, pa.binary())
+    return pa.RecordBatch.from_arrays([
+        pa.array(np.append(used, _parts(np.array([number]), buckets)), pa.int32()), pa.array(np.full(own + 1, number), pa.int64()),
+        pa.concat_arrays([_rows_of(sent, borders), none(1)]),
+        pa.concat_arrays([_rows_of(often, np.concatenate([[0], np.cumsum(several)])[borders]), none(1)]),
+        pa.concat_arrays([none(own), pa.array([listed.tobytes()], pa.binary())]),
+        pa.concat_arrays([none(own), pa.array([owners[_spans(first[several], times[several])].tobytes()], pa.binary())]),
+        pa.concat_arrays([none(own), pa.array([times[several].astype(np.uint32).tobytes()], pa.binary())]),
+    ], ["bucket", "slice", "sent", "often", "listed", "members", "times"])
+
+
 def _dealt_grams(docs: DataFrame, width: int, buckets: int) -> DataFrame:
-    """All n-grams as packed arrays, one row per slice of texts and bucket of hashes.
+    """All n-grams in packed rows, one per slice of texts and bucket of hashes, and one row per slice that lists its sets.
 
-    A gram keeps the 48 low bits of its hash; the bucket holds the high ones.
+    An n-gram is sent once per slice, in eight bytes: the 48 low bits of its
+    hash (the bucket holds the high ones) and its set's place in the slice.
+    Which sets have it, if several do, stays with the slice's list, so a very
+    common n-gram is one entry per slice.  Slices are numbered, so rows are
+    sorted first: a repeated task gives the same slices.
     """
     def deal(batches):
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for _, texts in text_slices(batch.column(0)):
-                sets = {_key(x): x for x in gram_sets(texts, width) if len(x)}
-                if not sets:
-                    continue
-                sizes = np.array([len(x) for x in sets.values()], np.int32)
-                keys = np.frombuffer(b"".join(sets), "S16")
-                grams = np.concatenate(list(sets.values()))
-                owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-                bucket = ((grams >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
-                order = np.argsort(bucket, kind="stable")
-                borders = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                for k in np.flatnonzero(np.diff(borders)).tolist():
-                    rows = order[borders[k]:borders[k + 1]]
-                    own, back = np.unique(owner[rows], return_inverse=True)
-                    some = grams[rows]
-                    yield pa.RecordBatch.from_pydict({
-                        "bucket": pa.array([k], pa.int32()), "keys": [keys[own].tobytes()], "sizes": [sizes[own].tobytes()],
-                        "owners": [back.astype(np.uint16 if len(own) < 1 << 16 else np.uint32).tobytes()],
-                        "low": [some.astype(np.uint32).tobytes()],
-                        "high": [(some >> np.uint64(32)).astype(np.uint16).tobytes()]})
-
-    return docs.select("text").mapInArrow(
-        deal, "bucket int, keys binary, sizes binary, owners binary, low binary, high binary")
+                sets = [(_key(x), x) for x in gram_sets(texts, width) if len(x)]
+                for at in range(0, len(sets), _SEVERAL):
+                    yield _slice_rows(dict(sets[at:at + _SEVERAL]), number, buckets)
+                    number += 1
+
+    return docs.select("text").sortWithinPartitions(F.xxhash64("text")).mapInArrow(
+        deal, "bucket int, slice long, sent binary, often binary, listed binary, members binary, times binary")
 
 
 def _shared_grams(table: pa.Table, parts: int) -> pa.Table:
-    """Of one bucket: per set its grams that other sets have too, and how many sets have each."""
-    keys, sizes, owners, grams, seen = [], [], [], [], 0
-    for row in range(table.num_rows):
-        part = {name: table.column(name)[row].as_buffer() for name in table.column_names[1:]}
-        low = np.frombuffer(part["low"], np.uint32)
-        keys.append(np.frombuffer(part["keys"], "<u8").reshape(-1, 2))
-        sizes.append(np.frombuffer(part["sizes"], np.int32))
-        kind = np.uint16 if len(part["owners"]) == 2 * len(low) else np.uint32
-        owners.append(np.frombuffer(part["owners"], kind).astype(np.int32) + np.int32(seen))
-        grams.append(np.frombuffer(part["high"], np.uint16).astype(np.uint64) << np.uint64(32) | low)
-        seen += len(keys[-1])
-    keys, sizes, owners, grams = (np.concatenate(x) for x in (keys, sizes, owners, grams))
-    _, sample, same = np.unique(keys[:, 0], return_index=True, return_inverse=True)  # equal sets count once
-    owners = same[owners].astype(np.int32)
-    order = np.lexsort((owners, grams))
-    owners, grams = owners[order], grams[order]
-    new_gram = np.concatenate([[True], grams[1:] != grams[:-1]])
-    kept = new_gram | np.concatenate([[True], owners[1:] != owners[:-1]])
-    owners, grams, new_gram = owners[kept], grams[kept], new_gram[kept]
-    spread = np.diff(np.append(np.flatnonzero(new_gram), len(grams)))
-    spread = np.repeat(spread, spread)
-    shared = spread > 1
-    owners, grams, spread = owners[shared], grams[shared], spread[shared]
-    order = np.argsort(owners, kind="stable")
-    owners, grams, spread = owners[order], grams[order].astype("<u8"), spread[order].astype("<u4")
-    own, first = np.unique(owners, return_index=True)
-    ends = np.append(first, len(owners))
-    # Buckets may repeat the 48 bits that are kept; their number tells them apart.
-    grams |= np.uint64(table.column("bucket")[0].as_py() & 0xFFFF) << np.uint64(48)
-    counts, keys, sizes = np.diff(ends), keys[sample[own]], sizes[sample[own]]
-    # Sets go on by their key, packed again, so that rows don't multiply with the buckets.
-    part = (keys[:, 1] % np.uint64(parts)).astype(np.int64)
+    """Of one bucket: the n-grams that several sets have, and how many have each.  Lists of sets pass through."""
+    sent, counts = _joined(table.column("sent"), _SENT)
+    often, _ = _joined(table.column("often"), _OFTEN)
+    slices = np.repeat(table.column("slice").to_numpy(), counts)
+    several = sent["owner"] == _SEVERAL
+    times, codes = np.ones(len(sent), np.int64), sent["owner"].astype(np.uint32)
+    times[several] = often["times"]
+    codes[several] += often["place"]
+    grams = sent["high"].astype(np.uint64) << np.uint64(32) | sent["low"]
+    order = np.argsort(grams, kind="stable")
+    ranked = grams[order]
+    first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])) if len(ranked) else np.zeros(0, np.int64)
+    spread = np.zeros(len(grams), np.int64)
+    if len(first):
+        spread[order] = np.repeat(np.add.reduceat(times[order], first), np.diff(np.append(first, len(grams))))
+    kept = np.flatnonzero(spread > 1)
+    # Packed by the part that gathers a slice, so that rows don't multiply with slices.
+    part = _parts(slices[kept], parts)
     order = np.argsort(part, kind="stable")
-    borders = np.searchsorted(part[order], np.arange(parts + 1))
-    out = []
-    for k in np.flatnonzero(np.diff(borders)).tolist():
-        sets = order[borders[k]:borders[k + 1]]
-        rows = np.repeat(first[sets] - np.cumsum(counts[sets]) + counts[sets], counts[sets]) + np.arange(counts[sets].sum())
-        out.append((k, *(x.tobytes() for x in (keys[sets], sizes[sets], counts[sets], grams[rows], spread[rows]))))
-    return pa.Table.from_arrays([pa.array(x, pa.int32() if k == 0 else pa.binary()) for k, x in enumerate(zip(*out))]
-                                if out else [pa.array([], pa.int32())] + 5 * [pa.array([], pa.binary())],
-                                ["part", "keys", "sizes", "counts", "grams", "spread"])
+    kept, (used, counts) = kept[order], np.unique(part, return_counts=True)
+    shared = np.zeros(len(kept), _SHARED)
+    # Buckets may repeat the 48 bits that are kept; their number tells them apart.
+    shared["gram"] = grams[kept] | np.uint64(table.column("bucket")[0].as_py() & 0xFFFF) << np.uint64(48)
+    shared["slice"], shared["spread"], shared["code"] = slices[kept], spread[kept], codes[kept]
+    lists = table.filter(pc.is_valid(table.column("listed")))
+    none = lambda kind: pa.nulls(len(used), kind)
+    return pa.concat_tables([
+        pa.table({"part": pa.array(used, pa.int32()), "slice": none(pa.int64()),
+                  "shared": _rows_of(shared, np.concatenate([[0], np.cumsum(counts)])),
+                  "listed": none(pa.binary()), "members": none(pa.binary()), "times": none(pa.binary())}),
+        pa.table({"part": pa.array(_parts(lists.column("slice").to_numpy(), parts), pa.int32()), "slice": lists.column("slice"),
+                  "shared": pa.nulls(lists.num_rows, pa.binary()),
+                  **{name: lists.column(name) for name in ("listed", "members", "times")}})])
 
 
 def _candidates(table: pa.Table, percent: int) -> pa.Table:
-    """Sets that share at least ``percent`` hundredths of their n-grams, from what all buckets say of them."""
-    whole = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
-    keys, back = np.unique(whole("keys", "V16").view("<u8").reshape(-1, 2), axis=0, return_inverse=True)
-    counts, back = whole("counts", np.int64), back.ravel()
-    sizes = np.zeros(len(keys), np.int64)
-    sizes[back] = whole("sizes", np.int32)
-    owner = np.repeat(back, counts)
-    kept = 100 * np.bincount(owner, minlength=len(keys)) >= percent * sizes
-    rows = np.argsort(owner, kind="stable")
-    rows = rows[kept[owner[rows]]]
-    grams, spread = whole("grams", "<u8")[rows], whole("spread", "<u4")[rows]
-    ends = np.searchsorted(owner[rows], np.flatnonzero(kept), "right").tolist()
-    spans = list(zip([0, *ends], ends))
-    return pa.table({"_set": pa.array([key.tobytes() for key in keys[kept]], pa.binary()), "size": pa.array(sizes[kept]),
-                     "grams": pa.array([grams[a:b].tobytes() for a, b in spans], pa.binary()),
-                     "spread": pa.array([spread[a:b].tobytes() for a, b in spans], pa.binary())})
+    """Sets that share at least ``percent`` hundredths of their n-grams, from what all buckets say of some slices."""
+    shared, _ = _joined(table.column("shared"), _SHARED)
+    lists = table.filter(pc.is_valid(table.column("listed"))).sort_by("slice")
+    listed, counts = _joined(lists.column("listed"), _LISTED)
+    members, _ = _joined(lists.column("members"), np.uint16)
+    times, places = _joined(lists.column("times"), np.uint32)
+    times = times.astype(np.int64)
+    at = np.searchsorted(lists.column("slice").to_numpy(), shared["slice"])
+    base, codes = (np.cumsum(counts) - counts)[at], shared["code"].astype(np.int64)
+    several = codes >= _SEVERAL
+    place = (np.cumsum(places) - places)[at[several]] + codes[several] - _SEVERAL
+    repeats = np.ones(len(shared), np.int64)
+    repeats[several] = times[place]
+    owner = np.repeat(base + np.where(several, 0, codes), repeats)
+    owner[np.repeat(several, repeats)] += members[_spans((np.cumsum(times) - times)[place], times[place])]
+    sizes = listed["size"].astype(np.int64)
+    kept = 100 * np.bincount(owner, minlength=len(sizes)) >= percent * sizes
+    rows, owner = np.repeat(np.arange(len(shared)), repeats)[kept[owner]], owner[kept[owner]]
+    order = np.lexsort((shared["gram"][rows], owner))
+    rows, owner = rows[order], owner[order]
+    borders = np.append(0, np.searchsorted(owner, np.flatnonzero(kept), "right"))
+    return pa.table({"_set": pa.array([key.tobytes() for key in listed["key"][kept]], pa.binary()), "size": pa.array(sizes[kept]),
+                     "grams": _rows_of(shared["gram"][rows], borders), "spread": _rows_of(shared["spread"][rows], borders)})
 
 
 def _leanly(function: Callable[[pa.Table, int], pa.Table], setting: int) -> Callable[[pa.Table], pa.Table]:
@@ -202,9 +254,10 @@ def similar_sets(docs: DataFrame, n_grams: int, width: int, percent: int) -> Dat
     buckets = max(-(-n_grams // BUCKET_GRAMS), docs.sparkSession.sparkContext.defaultParallelism)
     shared = _dealt_grams(docs, width, buckets).groupBy("bucket").applyInArrow(
         _leanly(_shared_grams, buckets),
-        "part int, keys binary, sizes binary, counts binary, grams binary, spread binary")
+        "part int, slice long, shared binary, listed binary, members binary, times binary")
+    # Slices may repeat a set.
     candidates = materialise(shared.groupBy("part").applyInArrow(
-        _leanly(_candidates, percent), "_set binary, size long, grams binary, spread binary"))
+        _leanly(_candidates, percent), "_set binary, size long, grams binary, spread binary").dropDuplicates(["_set"]))
 
     rare = candidates.mapInArrow(_rarest(percent), "_set binary, gram long")
     heads = rare.groupBy("gram").agg(F.min("_set").alias("b"), F.count("*").alias("n")).where("n > 1")

@@ -1,5 +1,6 @@
 """Similarity joins, language identification, quality rules, page texts and the pipeline."""
 
+import collections
 import itertools
 import random
 import re
@@ -7,6 +8,8 @@ import re
 import corpus_pipeline
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +70,48 @@ def test_text_groups_match_all_pairs(spark, documents, monkeypatch, tree_sets):
     assert found == [(d.doc_id, len(s), local[g].doc_id) for d, s, g in zip(local, sets, groups)]
 
 
+def _count_in_buckets(slices, buckets, percent):
+    """Rows sent to buckets, and the candidates found, for slices of named n-gram sets."""
+    sent = pa.Table.from_batches([jaccard_join._slice_rows(sets, number << 32, buckets) for number, sets in enumerate(slices)])
+    shared = pa.concat_tables([jaccard_join._shared_grams(sent.filter(pc.equal(sent["bucket"], k)), buckets)
+                               for k in sorted(set(sent["bucket"].to_pylist()))])
+    found = [jaccard_join._candidates(shared.filter(pc.equal(shared["part"], k)), percent).to_pylist()
+             for k in sorted(set(shared["part"].to_pylist()))]
+    return sent, [row for part in found for row in part]
+
+
+@pytest.mark.parametrize("buckets", [1, 7, 500])
+def test_shared_ngrams_match_a_plain_count(buckets):
+    draw = np.random.default_rng(6)
+    grams = draw.integers(0, 1 << 63, 300, dtype=np.uint64) * np.uint64(2)
+    slices = [{draw.bytes(16): np.unique(draw.choice(grams[:draw.integers(20, 300)], draw.integers(1, 40))) for _ in range(12)}
+              for _ in range(5)]
+    slices[4][next(iter(slices[0]))] = next(iter(slices[0].values()))  # a copy in another slice
+    spread = collections.Counter(g for sets in slices for own in sets.values() for g in own.tolist())
+    expected = []
+    for sets in slices:
+        for key, own in sets.items():
+            counts = sorted(spread[g] for g in own.tolist() if spread[g] > 1)
+            if 100 * len(counts) >= 90 * len(own):
+                expected.append((key, len(own), counts))
+    _, found = _count_in_buckets(slices, buckets, 90)
+    assert 0 < len(expected) < 61
+    assert sorted(expected) == sorted((r["_set"], r["size"], sorted(np.frombuffer(r["spread"], "<u4").tolist())) for r in found)
+
+
+def test_what_buckets_receive_does_not_grow_with_their_number_or_with_common_ngrams():
+    draw = np.random.default_rng(7)
+    common = np.uint64(1 << 40)
+    slices = [{draw.bytes(16): np.unique(np.append(draw.integers(0, 1 << 63, 50, dtype=np.uint64), common)) for _ in range(200)}
+              for _ in range(3)]
+    size = lambda sent: sum(pc.sum(pc.binary_length(sent[name])).as_py() or 0 for name in ("sent", "often", "listed", "members", "times"))
+    few, found = _count_in_buckets(slices, 1, 0)
+    many, _ = _count_in_buckets(slices, 2000, 0)
+    assert size(few) == size(many) < 9 * 3 * 200 * 51
+    assert [len(x) for x in few["sent"].drop_null().to_pylist()] == 3 * [8 * (200 * 50 + 1)]  # the common one once a slice
+    assert {np.frombuffer(r["spread"], "<u4").tolist()[0] for r in found} == {600} and len(found) == 600
+
+
 @pytest.mark.parametrize("block,per_pivot", [(2048, 4096), (7, 12)])
 def test_vector_groups_match_all_pairs(spark, monkeypatch, block, per_pivot):
     monkeypatch.setattr(embedding_dedup, "BLOCK", block)
