@@ -34,7 +34,8 @@ _SEVERAL = 0xFFFF
 _LISTED = np.dtype([("key", "V16"), ("size", "<u4")])
 _SENT = np.dtype([("low", "<u4"), ("high", "<u2"), ("owner", "<u2")])
 _OFTEN = np.dtype([("place", "<u4"), ("times", "<u4")])
-_SHARED = np.dtype([("gram", "<u8"), ("slice", "<i8"), ("spread", "<u4"), ("code", "<u4")])
+#: What is known of n-grams that several sets have; kept as columns, which compress better than records.
+_SHARED = {"grams": "<u8", "slices": "<i8", "spread": "<u4", "codes": "<u4"}
 
 
 def gram_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -157,62 +158,64 @@ def _shared_grams(table: pa.Table, parts: int) -> pa.Table:
     """Of one bucket: the n-grams that several sets have, and how many have each.  Lists of sets pass through."""
     sent, counts = _joined(table.column("sent"), _SENT)
     often, _ = _joined(table.column("often"), _OFTEN)
-    slices = np.repeat(table.column("slice").to_numpy(), counts)
     several = sent["owner"] == _SEVERAL
-    times, codes = np.ones(len(sent), np.int64), sent["owner"].astype(np.uint32)
+    times, codes = np.ones(len(sent), np.uint32), sent["owner"].astype(np.uint32)
     times[several] = often["times"]
     codes[several] += often["place"]
     grams = sent["high"].astype(np.uint64) << np.uint64(32) | sent["low"]
+    del sent, several, often
     order = np.argsort(grams, kind="stable")
     ranked = grams[order]
-    first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])) if len(ranked) else np.zeros(0, np.int64)
-    spread = np.zeros(len(grams), np.int64)
-    if len(first):
-        spread[order] = np.repeat(np.add.reduceat(times[order], first), np.diff(np.append(first, len(grams))))
-    kept = np.flatnonzero(spread > 1)
+    first = np.flatnonzero(np.append(len(ranked) > 0, ranked[1:] != ranked[:-1])[:len(ranked)])
+    ranked = times[order]
+    spread = np.add.reduceat(ranked, first) if len(first) else ranked
+    spread = np.repeat(spread, np.diff(np.append(first, len(grams))))
+    kept, spread = order[spread > 1], spread[spread > 1]
+    del order, ranked, times
+    slices = table.column("slice").to_numpy()[np.searchsorted(np.cumsum(counts), kept, "right")]
     # Packed by the part that gathers a slice, so that rows don't multiply with slices.
-    part = _parts(slices[kept], parts)
-    order = np.argsort(part, kind="stable")
-    kept, (used, counts) = kept[order], np.unique(part, return_counts=True)
-    shared = np.zeros(len(kept), _SHARED)
+    part = _parts(slices, parts)
+    order = np.lexsort((slices, part))
+    used, counts = np.unique(part, return_counts=True)
+    borders = np.append(0, np.cumsum(counts))
     # Buckets may repeat the 48 bits that are kept; their number tells them apart.
-    shared["gram"] = grams[kept] | np.uint64(table.column("bucket")[0].as_py() & 0xFFFF) << np.uint64(48)
-    shared["slice"], shared["spread"], shared["code"] = slices[kept], spread[kept], codes[kept]
+    high = np.uint64(table.column("bucket")[0].as_py() & 0xFFFF) << np.uint64(48)
+    shared = {"grams": grams[kept] | high, "slices": slices, "spread": spread, "codes": codes[kept]}
     lists = table.filter(pc.is_valid(table.column("listed")))
     none = lambda kind: pa.nulls(len(used), kind)
     return pa.concat_tables([
         pa.table({"part": pa.array(used, pa.int32()), "slice": none(pa.int64()),
-                  "shared": _rows_of(shared, np.concatenate([[0], np.cumsum(counts)])),
+                  **{name: _rows_of(shared[name][order].astype(kind), borders) for name, kind in _SHARED.items()},
                   "listed": none(pa.binary()), "members": none(pa.binary()), "times": none(pa.binary())}),
         pa.table({"part": pa.array(_parts(lists.column("slice").to_numpy(), parts), pa.int32()), "slice": lists.column("slice"),
-                  "shared": pa.nulls(lists.num_rows, pa.binary()),
+                  **{name: pa.nulls(lists.num_rows, pa.binary()) for name in _SHARED},
                   **{name: lists.column(name) for name in ("listed", "members", "times")}})])
 
 
 def _candidates(table: pa.Table, percent: int) -> pa.Table:
     """Sets that share at least ``percent`` hundredths of their n-grams, from what all buckets say of some slices."""
-    shared, _ = _joined(table.column("shared"), _SHARED)
+    grams, slices, spread, codes = (_joined(table.column(name), kind)[0] for name, kind in _SHARED.items())
     lists = table.filter(pc.is_valid(table.column("listed"))).sort_by("slice")
     listed, counts = _joined(lists.column("listed"), _LISTED)
     members, _ = _joined(lists.column("members"), np.uint16)
     times, places = _joined(lists.column("times"), np.uint32)
     times = times.astype(np.int64)
-    at = np.searchsorted(lists.column("slice").to_numpy(), shared["slice"])
-    base, codes = (np.cumsum(counts) - counts)[at], shared["code"].astype(np.int64)
+    at = np.searchsorted(lists.column("slice").to_numpy(), slices)
+    base, codes = (np.cumsum(counts) - counts)[at], codes.astype(np.int64)
     several = codes >= _SEVERAL
     place = (np.cumsum(places) - places)[at[several]] + codes[several] - _SEVERAL
-    repeats = np.ones(len(shared), np.int64)
+    repeats = np.ones(len(grams), np.int64)
     repeats[several] = times[place]
     owner = np.repeat(base + np.where(several, 0, codes), repeats)
     owner[np.repeat(several, repeats)] += members[_spans((np.cumsum(times) - times)[place], times[place])]
     sizes = listed["size"].astype(np.int64)
     kept = 100 * np.bincount(owner, minlength=len(sizes)) >= percent * sizes
-    rows, owner = np.repeat(np.arange(len(shared)), repeats)[kept[owner]], owner[kept[owner]]
-    order = np.lexsort((shared["gram"][rows], owner))
+    rows, owner = np.repeat(np.arange(len(grams)), repeats)[kept[owner]], owner[kept[owner]]
+    order = np.lexsort((grams[rows], owner))
     rows, owner = rows[order], owner[order]
     borders = np.append(0, np.searchsorted(owner, np.flatnonzero(kept), "right"))
     return pa.table({"_set": pa.array([key.tobytes() for key in listed["key"][kept]], pa.binary()), "size": pa.array(sizes[kept]),
-                     "grams": _rows_of(shared["gram"][rows], borders), "spread": _rows_of(shared["spread"][rows], borders)})
+                     "grams": _rows_of(grams[rows], borders), "spread": _rows_of(spread[rows], borders)})
 
 
 def _leanly(function: Callable[[pa.Table, int], pa.Table], setting: int) -> Callable[[pa.Table], pa.Table]:
@@ -254,7 +257,7 @@ def similar_sets(docs: DataFrame, n_grams: int, width: int, percent: int) -> Dat
     buckets = max(-(-n_grams // BUCKET_GRAMS), docs.sparkSession.sparkContext.defaultParallelism)
     shared = _dealt_grams(docs, width, buckets).groupBy("bucket").applyInArrow(
         _leanly(_shared_grams, buckets),
-        "part int, slice long, shared binary, listed binary, members binary, times binary")
+        "part int, slice long, grams binary, slices binary, spread binary, codes binary, listed binary, members binary, times binary")
     # Slices may repeat a set.
     candidates = materialise(shared.groupBy("part").applyInArrow(
         _leanly(_candidates, percent), "_set binary, size long, grams binary, spread binary").dropDuplicates(["_set"]))
