@@ -41,7 +41,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
     Rows that repeat an id and text are copies too.
     """
-    docs = docs.select(*COLUMNS, F.xxhash64("doc_id", "text").alias("_row"))
+    # Two hashes of 64 bits: one alone would confuse a few of ten billion documents.
+    row = F.concat_ws(" ", F.xxhash64("doc_id", "text"), F.xxhash64("text", F.lit(1), "doc_id"))
+    docs = docs.select(*COLUMNS, row.alias("_row"))
     groups = materialise(jaccard_join.jaccard_components(docs, "_row", width=5, percent=80))
     gone = materialise(groups.where("_row != component_id").select("_row").distinct())
     kept = docs.join(small_side(gone), "_row", "left_anti")
