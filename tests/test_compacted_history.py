@@ -53,6 +53,6 @@ def test_a_load_adds_slot_folders_to_a_history_by_date(spark):
 
 def test_the_report_has_history_and_load(spark):
     root = scratch_root(spark, "history-report")
-    write_partitioned(history(spark).withColumn("hour", F.lit(12)), root, ("source_date",))
+    write_partitioned(history(spark).withColumn("observation_time", F.lit("2024-06-01 12:00")), root, ("source_date",))
     report = {r.source_date: (r.min_daily_temp, r.max_daily_temp) for r in load_and_report(spark, store(spark), root).collect()}
     assert report == {"2024-06-01": (1.0, 1.0), "2024-06-02": (1.0, 21.5), "2024-06-03": (21.5, 21.5)}
