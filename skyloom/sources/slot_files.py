@@ -153,11 +153,13 @@ def read_slot_files(spark: SparkSession, root: str, schema: StructType, cols: li
     files = (spark.read.schema(StructType([f for f in schema.fields if f.name not in cols[:common]]))
              .option("recursiveFileLookup", "true").parquet(root))
     decoded = lambda c: F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
-    path = decoded(F.col("_metadata.file_path"))
-    level = [f"/{c}=([^/]*)" for c in cols]
-    shape = "".join(level[:common]) + (f"(?:{''.join(level[common:])})?" if common < len(cols) else "") + "/[^/]*$"
-    named = lambda k: F.regexp_extract(path, shape, k)
-    found = {c: decoded(F.nullif(named(k), F.lit(DEFAULT_PARTITION))).cast(schema[c].dataType) for k, c in enumerate(cols, 1)}
-    for k, c in enumerate(cols[common:], common + 1):
-        found[c] = F.when(named(k) == "", F.col(c)).otherwise(found[c])
+    # These run for every row.  Cutting the path at fixed texts takes a fraction of the time of a pattern.
+    after = lambda text, c: F.substring_index(text, f"/{c}=", -1)
+    below = after("_metadata.file_path", cols[0])
+    found = {}
+    for k, c in enumerate(cols):
+        folder = F.substring_index(after(below, c) if k else below, "/", 1)
+        # The path is a URL of a folder name that has escapes of its own.
+        value = decoded(decoded(F.nullif(folder, F.lit(DEFAULT_PARTITION)))).cast(schema[c].dataType)
+        found[c] = value if k < common else F.when(F.contains(below, F.lit(f"/{c}=")), value).otherwise(F.col(c))
     return files.select([found[f.name].alias(f.name) if f.name in found else F.col(f.name) for f in schema.fields])

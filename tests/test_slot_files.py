@@ -66,3 +66,15 @@ def test_large_partitions_are_split_into_files(spark):
     slot_files.append_slot_files(spark.range(10).select("id", F.lit("d").alias("day"), F.lit(1).alias("hour")), root, ["day", "hour"], 2, 4)
     at = f"{local(root)}/day=d/hour=1"
     assert len(os.listdir(at)) == 3 and spark.read.parquet(root).agg(F.sum("id")).first()[0] == 45
+
+
+def test_partition_values_need_no_pattern_for_every_row(spark):
+    # The table's own folder looks like a partition too.
+    root = scratch_root(spark, "mixed") + "/hour=5/source_date=2020-01-01/table"
+    old, new = rows(spark).where("hour = 7"), rows(spark).where("hour is null or hour <> 7")
+    write_partitioned(old, root, ("source_date",))
+    write_partitioned(new, root)
+    table = read_observation_table(spark, root)
+    want = old.unionByName(new.withColumn("city_id", F.nullif("city_id", F.lit(""))))
+    assert sorted(map(str, table.collect())) == sorted(map(str, want.collect()))
+    assert "regexp" not in table._jdf.queryExecution().toString()
