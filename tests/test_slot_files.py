@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +69,16 @@ def test_large_partitions_are_split_into_files(spark):
     assert len(os.listdir(at)) == 3 and spark.read.parquet(root).agg(F.sum("id")).first()[0] == 45
 
 
+def test_files_of_one_row_have_no_dictionaries(spark):
+    root = scratch_root(spark, "single")
+    write_partitioned(rows(spark), root)
+    found = [pq.ParquetFile(f"{at}/{n}").metadata for at, _, names in os.walk(local(root)) for n in names
+             if n.endswith(".parquet") and "hour=" in at]
+    assert sorted(f.num_rows for f in found) == [1, 1, 1, 1, 2]
+    for f in found:
+        assert f.row_group(0).column(0).has_dictionary_page == (f.num_rows > 1)
+
+
 def test_partition_values_need_no_pattern_for_every_row(spark):
     # The table's own folder looks like a partition too.
     root = scratch_root(spark, "mixed") + "/hour=5/source_date=2020-01-01/table"
