@@ -6,10 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from skyloom.plans.table import register_observation_table
 from skyloom.schemas import OBSERVATION_SCHEMA, SLOT_COLUMNS
 from skyloom.session import scratch_root
 from skyloom.sources import slot_files
-from skyloom.sources.observation_table import read_observation_table, scan_observations, write_partitioned
+from skyloom.sources.observation_table import read_observation_table, scan_observations, write_partitioned, writer_tasks
 
 
 def local(root):
@@ -89,3 +90,17 @@ def test_partition_values_need_no_pattern_for_every_row(spark):
     want = old.unionByName(new.withColumn("city_id", F.nullif("city_id", F.lit(""))))
     assert sorted(map(str, table.collect())) == sorted(map(str, want.collect()))
     assert "regexp" not in table._jdf.queryExecution().toString()
+
+
+def test_a_registered_table_of_many_files_is_read_in_few_tasks(spark):
+    slots = spark.range(300).select(F.lit("2024-06-01").alias("source_date"), F.concat(F.lit("place"), F.col("id")).alias("city_id"), F.lit(7).alias("hour"))
+    root, kept = scratch_root(spark, "many"), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    write_partitioned(slots.select([F.col(f.name) if f.name in SLOT_COLUMNS else F.lit(None).cast(f.dataType).alias(f.name)
+                                    for f in OBSERVATION_SCHEMA.fields]), root)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    try:
+        table = register_observation_table(spark, "table_of_many_files", root)
+        assert table.rdd.getNumPartitions() <= writer_tasks(spark) < 300
+        assert {r.city_id for r in table.collect()} == {f"place{k}" for k in range(300)} and table.count() == 300
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", kept)
